@@ -114,7 +114,11 @@ def metric_union(
 
     Columns a table does not list are NULL on its rows.
     """
-    kept = kept_rows(metric_candidates(raw, specs, keys, zone))
+    return union_projection(kept_rows(metric_candidates(raw, specs, keys, zone)), specs, keys)
+
+
+def union_projection(kept: DataFrame, specs: Sequence[MetricSpec], keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """``table_name``, keys and the standard columns, NULL where a table does not list one."""
     cols = []
     for c in STANDARD_COLUMNS:
         listing = [s.table_name for s in specs if c in s.columns]

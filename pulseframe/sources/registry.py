@@ -9,6 +9,7 @@ written.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,9 @@ REGISTRY_SCHEMA = T.StructType(
 )
 
 
+_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
+
 class RegistryError(ValueError):
     """A registry definition that would build a wrong table."""
 
@@ -129,8 +133,10 @@ def validate_registry(spark: SparkSession, decoded: DataFrame) -> list[MetricSpe
     seen_tables: dict[str, str] = {}
     for r in rows:
         name, source = r["table_name"], r["source_name"]
-        if name is None or source is None or name.strip() == "":
+        if name is None or source is None:
             raise RegistryError(f"registry row without table or source name: {r.asDict()}")
+        if not _IDENTIFIER.match(name):
+            raise RegistryError(f"table name {name!r} is not a plain identifier")
         if source in seen_sources:
             raise RegistryError(f"source {source!r} is declared by {seen_sources[source]!r} and {name!r}")
         if name.lower() in seen_tables:
