@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseframe.operators.metrics import DEFAULT_KEYS, build_metric_table
+from pulseframe.operators.metrics import DEFAULT_KEYS, build_metric_table, metric_union
 from pulseframe.sources.registry import MetricSpec, load_registry, spec_for_table
 from pulseframe.sources.tables import read_table
 
@@ -38,6 +38,10 @@ class Inputs:
         """A metric table as the registry defines it, computed from the raw records."""
         return build_metric_table(self.raw, spec_for_table(self.specs, table_name), DEFAULT_KEYS)
 
+    def metrics(self, *table_names: str) -> DataFrame:
+        """Several metric tables' rows together with ``table_name``, from one raw scan."""
+        return metric_union(self.raw, [spec_for_table(self.specs, t) for t in table_names], DEFAULT_KEYS)
+
     def spec(self, table_name: str) -> MetricSpec:
         return spec_for_table(self.specs, table_name)
 
