@@ -76,7 +76,8 @@ def fitness_examples(
     per distinct (person, reading day): that day is spread over the ``lookback_days`` days
     before it and equi-joined to the daily tables on (person, day), never pairing a reading
     with more than a week of days. Every reading row, repeats included, then takes its day's
-    features.
+    features. A feature with no data, or one that is not a finite number because a NaN was
+    recorded, skips the reading.
     """
     readings = vo2.where(F.col("value").isNotNull() & ~F.isnan("value")).select(
         *keys, F.col("value").alias("label"), F.to_date("dateDay").alias("d0")
@@ -90,7 +91,9 @@ def fitness_examples(
     joined = window_days.join(hr, [*keys, "d"], "left").join(st, [*keys, "d"], "left").join(kc, [*keys, "d"], "left")
     feats = joined.groupBy(*keys, "d0").agg(
         F.avg("restingBpm").alias("resting"), F.avg("s").alias("steps"), F.avg("k").alias("kcal")
-    ).dropna(subset=["resting", "steps", "kcal"])
+    )
+    for c in ("resting", "steps", "kcal"):
+        feats = feats.where(F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) < float("inf")))
     return readings.join(feats, [*keys, "d0"]).select(*keys, "d0", "label", "resting", "steps", "kcal")
 
 
