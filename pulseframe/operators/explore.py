@@ -4,8 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def distinct_record_types(raw: DataFrame) -> DataFrame:
     """Distinct full record type names, registered or not."""
     return raw.select("type").distinct()
+
+
+def _rendered(df: DataFrame, column: str, agg) -> F.Column:
+    """``agg`` of a column rendered as text: timestamps to the second, everything else as cast."""
+    dtype = df.schema[column].dataType
+    value = agg(F.col(column))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+    return value.cast("string")
+
+
+def profile_columns(df: DataFrame, distinct=None) -> DataFrame:
+    """One row per column: rows, nulls, distinct non-NULL values, minimum and maximum as text.
+
+    All columns are measured in one aggregation over the table (minimum and maximum compare
+    typed values, text by code point), and the single result row is turned into one row per
+    column with ``stack``, all inside Spark. ``distinct`` maps a column to its distinct-count
+    aggregate; exact counting by default.
+    """
+    distinct = distinct or (lambda c: F.countDistinct(F.col(c)))
+    cols = df.columns
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(cols):
+        aggs += [
+            F.count(F.col(c)).alias(f"n{i}"),
+            distinct(c).alias(f"d{i}"),
+            _rendered(df, c, F.min).alias(f"lo{i}"),
+            _rendered(df, c, F.max).alias(f"hi{i}"),
+        ]
+    wide = df.agg(*aggs)
+    quoted = ", ".join(
+        f"'{c.replace(chr(39), chr(39) * 2)}', rows - n{i}, CAST(d{i} AS BIGINT), lo{i}, hi{i}"
+        for i, c in enumerate(cols)
+    )
+    return wide.selectExpr(
+        "rows", f"stack({len(cols)}, {quoted}) AS (`column`, nulls, distinct_values, min_value, max_value)"
+    ).select("column", "rows", "nulls", "distinct_values", "min_value", "max_value")

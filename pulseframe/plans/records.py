@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseframe.operators import records
+from pulseframe.operators import explore, records, stats
 from pulseframe.plans import common
 from pulseframe.plans.common import load_inputs
 from pulseframe.sources.tables import read_table, write_table
@@ -70,3 +70,13 @@ def sleep_nightly_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person and night: minutes asleep and in bed, overlaps counted once."""
     return records.sleep_nightly_duration(read_table(spark, tables_dir, "health_records"))
 
+
+
+def profile_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the raw records: rows, nulls, exact distinct values, minimum and maximum."""
+    return explore.profile_columns(read_table(spark, tables_dir, "health_records"))
+
+
+def approx_profile_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same profile with distinct values estimated by a mergeable sketch, one pass at scale."""
+    return explore.profile_columns(read_table(spark, tables_dir, "health_records"), stats.approx_distinct)

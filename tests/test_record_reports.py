@@ -22,6 +22,7 @@ JOBS = {
     "weight_trend_slope": statistics.weight_trend_slope,
     "steps_heart_rate_correlation": statistics.steps_heart_rate_correlation,
     "workout_sessions": statistics.workout_sessions,
+    "profile_raw_table": records.profile_raw_table,
 }
 
 # Least-squares and correlation sums are accumulated in a different order by each engine.

@@ -217,3 +217,20 @@ def test_kmeans_assignments_are_settled(spark, sf01):
     for row, label in zip(z, labels):
         nearest = min(centres, key=lambda c: float(np.sum((row - centres[c]) ** 2)))
         assert np.isclose(np.sum((row - centres[nearest]) ** 2), np.sum((row - centres[label]) ** 2))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_approx_profile_agrees_with_exact_profile(spark, request, scale):
+    from pulseframe.plans import records
+
+    d = request.getfixturevalue(scale)
+    exact = {r["column"]: r for r in records.profile_raw_table(spark, d).collect()}
+    approx = {r["column"]: r for r in records.approx_profile_raw_table(spark, d).collect()}
+    assert set(exact) == set(approx)
+    for c, e in exact.items():
+        a = approx[c]
+        assert (a["rows"], a["nulls"], a["min_value"], a["max_value"]) == (e["rows"], e["nulls"], e["min_value"], e["max_value"])
+        if e["distinct_values"] <= 100:
+            assert a["distinct_values"] == e["distinct_values"], c
+        else:
+            assert abs(a["distinct_values"] - e["distinct_values"]) <= 0.1 * e["distinct_values"], c
