@@ -140,3 +140,17 @@ def test_real_files_match_an_xml_parser(spark, request, scale):
     ]
     assert sorted(got) == sorted(expected)
     assert all(r["subject_id"] == int(os.path.normpath(r["path"]).split("subject=")[1].split("/")[0]) for r in raw)
+
+
+def test_refresh_rebuilds_every_table_and_reruns_identically(spark, sf001, scratch):
+    from pulseframe.plans import refresh
+
+    warehouse = os.path.join(scratch, "refresh-warehouse")
+    first = sorted(tuple(r) for r in refresh.refresh_all_tables(spark, sf001, warehouse).collect())
+    heart = sorted(tuple(r) for r in spark.table("dailyAgg_hr_gold").collect())
+    second = sorted(tuple(r) for r in refresh.refresh_all_tables(spark, sf001, warehouse).collect())
+    assert len(first) == 20 and first == second
+    assert sorted(tuple(r) for r in spark.table("dailyAgg_hr_gold").collect()) == heart
+    names = {n for n, _ in first}
+    assert {"write2bronze", "datatype", "kCal_union", "dailyAgg_hr_gold", "MinuteAgg_HRzone_gold",
+            "dailyAgg_mass_move_gold", "heartrate"} <= names
