@@ -95,3 +95,13 @@ def grams(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         total += words[i : i + count] * GRAM_FACTORS[i]
     return mix(total)
+
+
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each run of words from ``starts`` up to ``ends``, independent of where it stands."""
+    powers, inverses = _POWERS, _INVERSES
+    if len(words) > CHUNK_BYTES:
+        powers, inverses = _powers(int(ODD), len(words) + 1), _powers(pow(int(ODD), -1, 2**64), len(words) + 1)
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(mix(words) * powers[: len(words)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
