@@ -30,8 +30,10 @@ from pulseframe.llm.shared import read_table
 WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
 NEVER = np.iinfo(np.int32).max
-UNMERGED = (NEVER, -1)
+ID_BITS = 20
+UNMERGED = NEVER << ID_BITS
 KEPT_WORDS = 250_000
+ENCODED_TOGETHER = 256
 
 # The split pattern of the vocabulary file, written out for characters below U+0180.
 _LETTERS = "a-zªµºÀ-ÖØ-öø-ſ"
@@ -60,12 +62,13 @@ class WordEncoder:
         self.texts = {i: t for t, i in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in self.definition["added_tokens"]}
         self.texts.update({i: t for t, i in self.special.items()})
+        self.names = {i: str(i) for i in self.texts}
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.characters = byte_characters()
         self.merges = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
+            self.merges[self.ids[left], self.ids[right]] = rank << ID_BITS | self.ids[left + right]
         self._prepare_pairs()
         self._prepare_proposals()
         self.known: dict[str, tuple[int, str, str]] = {}
@@ -85,8 +88,8 @@ class WordEncoder:
         size = max(self.ids.values()) + 1
         self.proposable = np.zeros(size, dtype=bool)
         halves: dict[int, tuple[int, int, int]] = {}
-        for (left, right), (rank, whole) in sorted(self.merges.items(), key=lambda item: item[1][0]):
-            halves.setdefault(whole, (rank, left, right))
+        for (left, right), merge in self.merges.items():
+            halves.setdefault(merge & (1 << ID_BITS) - 1, (merge >> ID_BITS, left, right))
         sides: list[list[list[tuple[int, int]]]] = [[[] for _ in range(size)] for _ in range(2)]
         for text, token in self.ids.items():
             symbols = self._symbols(text)
@@ -106,7 +109,7 @@ class WordEncoder:
                 for i, step in enumerate(steps):
                     symbol[token, i], until[token, i] = step
             self.borders.append((symbol, until))
-        pairs = sorted((left * size + right, rank) for (left, right), (rank, _) in self.merges.items())
+        pairs = sorted((left * size + right, merge >> ID_BITS) for (left, right), merge in self.merges.items())
         self.size = size
         self.pair_keys = np.array([k for k, _ in pairs], dtype=np.int64)
         self.pair_ranks = np.array([r for _, r in pairs], dtype=np.int64)
@@ -125,10 +128,11 @@ class WordEncoder:
         open_merges = [merge(pair, UNMERGED) for pair in zip(symbols, symbols[1:])]
         while open_merges:
             best = min(open_merges)
-            if best is UNMERGED:
+            if best == UNMERGED:
                 break
             i = open_merges.index(best)
-            symbols[i : i + 2] = [best[1]]
+            symbols[i] = best & (1 << ID_BITS) - 1
+            del symbols[i + 1]
             del open_merges[i]
             if i:
                 open_merges[i - 1] = merge((symbols[i - 1], symbols[i]), UNMERGED)
@@ -160,6 +164,8 @@ class WordEncoder:
             for j in range(b.shape[1]):
                 x, y = a[left, i], b[right, j]
                 rows = np.flatnonzero(fine & (x >= 0) & (y >= 0))
+                if not len(rows):
+                    break
                 keys = x[rows] * self.size + y[rows]
                 at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
                 rank = np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
@@ -170,7 +176,8 @@ class WordEncoder:
     def learn(self, words: set[str]) -> None:
         """Encodes new words: proposals for all, one check of their distinct pairs, merges for the rest."""
         names = list(words)
-        spelled = ["".join([self.characters[b] for b in w.encode()]) for w in names]
+        plain = lambda w: w.isascii() and w.isprintable()
+        spelled = [w if plain(w) else "".join([self.characters[b] for b in w.encode()]) for w in names]
         proposals = [self._propose(w) for w in spelled]
         flat = np.array([t for p in proposals for t in p], dtype=np.int64)
         owner = np.repeat(np.arange(len(names)), [len(p) for p in proposals])
@@ -180,7 +187,7 @@ class WordEncoder:
         for i, (name, tokens) in enumerate(zip(names, proposals)):
             if i in failing:
                 tokens = self._merge(self._symbols(spelled[i] + WORD_END))
-            self.known[name] = (len(tokens), " ".join(map(str, tokens)), " ".join([self.texts[t] for t in tokens]))
+            self.known[name] = (len(tokens), " ".join([self.names[t] for t in tokens]), " ".join([self.texts[t] for t in tokens]))
 
     @functools.cached_property
     def library(self):
@@ -252,8 +259,8 @@ def encode_documents(documents: DataFrame, vocabulary: str, with_ids: bool = Fal
         codec = encoder(vocabulary)
         for batch in batches:
             rows: list[tuple] = []
-            for start in range(0, batch.num_rows, 64):
-                part = batch.slice(start, 64)
+            for start in range(0, batch.num_rows, ENCODED_TOGETHER):
+                part = batch.slice(start, ENCODED_TOGETHER)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 for doc_id, (n, ids, decoded) in zip(part.column("doc_id").to_pylist(), codec.encode(texts)):
                     row = (doc_id, n, digest(ids), digest(decoded))
