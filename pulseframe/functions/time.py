@@ -93,3 +93,8 @@ def iso_week_year(ts: Column | str) -> Column:
     d = F.to_date(_col(ts))
     iso_weekday = (F.dayofweek(d) + 5) % 7 + 1
     return F.year(F.date_add(d, 4 - iso_weekday))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds between two zoneless timestamps, whatever the session's time zone."""
+    return (_col(end) - _col(start)).cast("interval second").cast("bigint")

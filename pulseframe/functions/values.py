@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Decimal numbers with an optional exponent, and the names of the special values.
+NUMBER = r"(?i)^\s*[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|nan|inf(inity)?)\s*$"
+
 # Prefixes removed from record types in the metric tables; other prefixes stay.
 TYPE_PREFIXES = ("HKQuantityTypeIdentifier", "HKCategoryTypeIdentifier")
 
@@ -14,8 +17,11 @@ def _col(c: Column | str) -> Column:
 
 
 def numeric_value(text: Column | str) -> Column:
-    """Text to double; NULL when it is not a number. ``NaN`` gives NaN."""
-    return _col(text).try_cast("double")
+    """Text to double; NULL when it is not a number. ``NaN`` gives NaN.
+
+    Forms that only a programming language reads as numbers, such as ``12d`` or ``0x1p3``, are text.
+    """
+    return F.when(_col(text).rlike(NUMBER), _col(text).try_cast("double"))
 
 
 def short_type_name(text: Column | str) -> Column:

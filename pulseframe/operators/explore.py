@@ -17,7 +17,7 @@ def _rendered(df: DataFrame, column: str, agg) -> F.Column:
     dtype = df.schema[column].dataType
     value = agg(F.col(column))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+        return F.substring(value.cast("string"), 1, 19)
     return value.cast("string")
 
 

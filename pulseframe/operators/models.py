@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,17 +46,25 @@ def kmeans_clusters(
 ) -> DataFrame:
     """Clusters people by standardised habits; iterates until the centres stop moving.
 
-    ``k`` is lowered to the number of people when there are fewer. Returns the keys, the
-    cluster number and the habit features.
+    If people have no more than ``k`` different habits, each of these is a cluster. Returns the
+    keys, the cluster number and the habit features.
     """
-    assembled = VectorAssembler(inputCols=list(HABIT_FEATURES), outputCol="raw_features").transform(habits)
-    scaled = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True).fit(
-        assembled
-    ).transform(assembled)
-    people = habits.count()
-    if people == 0:
-        return habits.select(*keys, F.lit(0).alias("cluster"), *HABIT_FEATURES)
-    model = KMeans(k=max(1, min(k, people)), maxIter=max_iter, tol=0.0, seed=seed, featuresCol="features").fit(
+    different = habits.select(*HABIT_FEATURES).distinct().limit(k + 1).collect()
+    if len(different) <= k:
+        number = F.lit(0)
+        for i, point in enumerate(sorted(different)):
+            same = [F.col(c) == F.lit(point[c]) for c in HABIT_FEATURES]
+            number = F.when(same[0] & same[1] & same[2], i).otherwise(number)
+        return habits.select(*keys, number.alias("cluster"), *HABIT_FEATURES)
+    spread = habits.agg(*(f(c) for c in HABIT_FEATURES for f in (F.avg, F.stddev_samp))).first()
+    scaled = habits.withColumns(
+        {
+            f"scaled_{c}": (F.col(c) - spread[2 * i]) / (spread[2 * i + 1] or 1.0)  # 0 if all are alike
+            for i, c in enumerate(HABIT_FEATURES)
+        }
+    )
+    scaled = VectorAssembler(inputCols=[f"scaled_{c}" for c in HABIT_FEATURES], outputCol="features").transform(scaled)
+    model = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed, featuresCol="features").fit(
         scaled
     )
     return model.transform(scaled).select(*keys, F.col("prediction").alias("cluster"), *HABIT_FEATURES)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseframe.functions.time import DEFAULT_ZONE, local_timestamp, utc_instant
+from pulseframe.functions.time import DEFAULT_ZONE, local_timestamp, seconds_between, utc_instant
 
 # Columns that identify one health record; export_id and landed_at only say where it landed.
 RECORD_IDENTITY = (
@@ -247,7 +247,7 @@ def sleep_nightly_duration(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFram
     )
     reach = F.max("e").over(before)
     new_from = F.greatest(F.col("s"), F.coalesce(reach, F.col("s")))
-    added = F.greatest(F.lit(0), F.timestamp_diff("SECOND", new_from, F.col("e")))
+    added = F.greatest(F.lit(0), seconds_between(new_from, "e"))
     per_kind = intervals.withColumn("added", added)
     return per_kind.groupBy("subject_id", "night").agg(
         (F.coalesce(F.sum(F.when(F.col("kind") == "asleep", F.col("added"))), F.lit(0)) / 60.0).alias("asleep_minutes"),

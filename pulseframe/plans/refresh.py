@@ -43,7 +43,7 @@ def refresh_tables(
         exports.raw_records(exports.parse_exports(export_files)), RAW_TABLE, "raw health records, one row per Record"
     )
     publish(distinct_record_types(raw), "datatype", "distinct record types")
-    fan = fan_out_metrics(raw, specs, root=warehouse, database=database)
+    fan = fan_out_metrics(exports.with_usual_columns(raw), specs, root=warehouse, database=database)
     written.extend(fan.published)
 
     def table(name: str) -> DataFrame:

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseframe.sources.tables import default_warehouse, new_version_path
+
 # Member of an export archive that holds the XML.
 EXPORT_MEMBER = "apple_health_export/export.xml"
 
@@ -47,6 +49,7 @@ RAW_ATTRIBUTE_ORDER = (
 RECORD_TAG = "Record"
 ROOT_TAG = "HealthData"
 BATCH_ROWS = 20000
+BYTES_PER_TASK = 8 << 20
 
 PARSE_SCHEMA = T.StructType(
     [
@@ -83,8 +86,13 @@ def _decode_entity(m: re.Match) -> str:
 
 def attribute_value(raw: str) -> str:
     """An attribute value as an XML reader reports it: literal tabs and line ends become
-    spaces, then character and entity references are decoded."""
-    return _ENTITY.sub(_decode_entity, _WHITESPACE.sub(" ", raw))
+    spaces, then character and entity references are decoded. Two references to the halves of a
+    surrogate pair give one character. A reference to no character raises ValueError."""
+    try:
+        text = _ENTITY.sub(_decode_entity, _WHITESPACE.sub(" ", raw))
+        return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16")
+    except OverflowError as error:
+        raise ValueError(str(error)) from error
 
 
 def export_text(path: str, content: bytes) -> str:
@@ -171,7 +179,11 @@ def scan_records(text: str) -> Iterator[tuple]:
         if len(set(names)) != len(names):
             yield ("rejected", "repeated attribute", i, text[i:pos])
             continue
-        yield ("record", names, [attribute_value(v) for v in values])
+        try:
+            record = ("record", names, [attribute_value(v) for v in values])
+        except ValueError:
+            record = ("rejected", "invalid character reference", i, text[i:pos])
+        yield record
     yield ("end", closed)
 
 
@@ -210,21 +222,18 @@ def parse_exports(files: DataFrame) -> DataFrame:
     """The stored parse of export files: record rows (attribute names and values), rejected
     tags and one summary row per file.
 
-    Files are spread over tasks by path before parsing. The result is checkpointed to the
-    session's checkpoint folder when one is set, so each file is parsed exactly once however
-    many outputs read it; without one it is kept in executor storage instead.
+    Files are spread over tasks by path before parsing, with as many tasks as their total size asks
+    for. The result is written as Parquet below the warehouse folder, so each file is parsed once
+    however many outputs read it, and a lost executor costs no second parse.
     """
     spark = files.sparkSession
     # Ship the parser with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    # About one file per partition: a file is the unit of parsing, and an Arrow batch then
-    # never holds the contents of many large files at once.
-    n_files = max(1, files.select("path").count())
-    spread = files.select("path", "content").repartition(n_files, "path")
-    parsed = spread.mapInPandas(_parse_batches, PARSE_SCHEMA)
-    if spark.sparkContext.getCheckpointDir():
-        return parsed.checkpoint(eager=True)
-    return parsed.persist()
+    size = files.agg(F.sum(F.length("content"))).first()[0] or 0
+    spread = files.select("path", "content").repartition(1 + size // BYTES_PER_TASK, "path")
+    stored = new_version_path(default_warehouse(spark), "parsed_exports")
+    spread.mapInPandas(_parse_batches, PARSE_SCHEMA).write.parquet(stored)
+    return spark.read.schema(PARSE_SCHEMA).parquet(stored)
 
 
 def subject_of_path(path: str = "path") -> F.Column:
@@ -268,6 +277,11 @@ def raw_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def with_usual_columns(raw: DataFrame) -> DataFrame:
+    """Adds the usual attributes that no record carries, as NULL text, for jobs that read them by name."""
+    return raw.withColumns({a: F.lit(None).cast("string") for a in RAW_ATTRIBUTE_ORDER if a not in raw.columns})
+
+
 def corrupt_records(parsed: DataFrame) -> DataFrame:
     """Per file: records landed, Record tags rejected and whether the text was truncated."""
     return parsed.where(F.col("kind") == "file").select("path", "records", "corrupt", "truncated")

@@ -75,8 +75,8 @@ def parse_column_list(text) -> "F.Column":
     """
     c = F.col(text) if isinstance(text, str) else text
     no_trailing_comma = F.regexp_replace(c, r",\s*\]\s*$", "]")
-    parsed = F.from_json(no_trailing_comma, T.ArrayType(T.StringType()), {"allowSingleQuotes": "true"})
-    return F.transform(parsed, lambda x: F.trim(x))
+    parsed = F.from_json(no_trailing_comma, T.ArrayType(T.StringType()), {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"})
+    return F.transform(parsed, lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
 
 
 def parse_rule_map(text) -> "F.Column":

@@ -53,13 +53,22 @@ def register_table(
 ) -> DataFrame:
     """Points the catalog entry ``name`` at Parquet files in ``path`` with ``schema``.
 
-    The previous entry is dropped first; as the tables are external, that removes only the
-    catalog entry and never data.
+    An entry with the same columns and comment is moved to the new files in one step, so readers
+    always find the table. Otherwise the entry is dropped and made anew; as the tables are external,
+    that never removes data. A managed table is refused, since dropping it would delete its files.
     """
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qname = qualified_name(name, database)
-    spark.sql(f"DROP TABLE IF EXISTS {qname}")
+    if spark.catalog.tableExists(qname):
+        if spark.catalog.getTable(qname).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; rename or drop it before publishing under its name")
+        columns = lambda fields: [(f.name, f.dataType) for f in fields]
+        if columns(spark.table(qname).schema) == columns(schema) and (table_comment(spark, name, database) or "") == (comment or ""):
+            spark.sql(f"ALTER TABLE {qname} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(qname)
+            return spark.table(qname)
+        spark.sql(f"DROP TABLE {qname}")
     spark.catalog.createTable(
         f"{database}.{name}" if database else name,
         path=path,
