@@ -11,10 +11,12 @@ Equal sets are joined first, by digest, and one of them stands for all. The othe
 The border between small and large is the size up to which listing subsets costs no more than
 listing the parts and comparing whole sets.
 
-A list may be very long, so its members are not paired with each other. All are compared with the
-list's smallest member. Members similar to it are thereby linked. Another member is only compared
-with those whose distance to the smallest member is close to its own, since Jaccard distances obey
-the triangle inequality. That loses no link between groups and compares few pairs.
+A list may be very long, so its members are not paired with each other. All are compared with one of
+them: of subsets the smallest set, of parts the set that shares most lists with others, which in a
+group of edited copies is close to the original. Members similar to it are thereby linked. Another
+member is only compared with those whose distance to that set is close to its own, since Jaccard
+distances obey the triangle inequality, and whose sketch does not differ in more bits than similar
+sets differ in shingles. That loses no link between groups and compares few pairs.
 
 Texts without words have an empty set and are linked with nothing; null is such a text. Rows that
 repeat a document id should have the same text. A null id is never linked.
@@ -39,6 +41,7 @@ from pulseframe.llm.words import Words, chunks, grams, mix
 
 PART = 63  # the low six bits of a key: the size of the subset it stands for, or this for a part
 LEVEL_RATIO = 1.3
+SKETCH = [f"sketch_{i}" for i in range(4)]
 
 
 class Plan:
@@ -120,8 +123,17 @@ def part_keys(elements: np.ndarray, plan: Plan) -> list[np.ndarray]:
     return out
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """256 bits, each telling whether an odd number of elements fell on it, as four numbers.
+
+    An element in only one of two sets changes one bit, so sets differ in at least as many elements as bits.
+    """
+    counts = np.bincount((mix(elements) >> np.uint64(56)).astype(np.int64), minlength=64 * len(SKETCH))
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def list_sets(documents: DataFrame, size: int, plan: Plan) -> DataFrame:
-    """Per document: number of shingles, a 128-bit digest of the set, and the keys it is listed under."""
+    """Per document: number of shingles, a 128-bit digest of the set, its sketch, and the keys it is listed under."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,48 +146,40 @@ def list_sets(documents: DataFrame, size: int, plan: Plan) -> DataFrame:
                         keys += subset_keys(elements, plan) if n <= plan.largest_small else []
                         keys += part_keys(elements, plan) if n >= plan.levels[0] else []
                     a, b = mix(elements).sum(dtype=np.uint64), mix(~elements).sum(dtype=np.uint64)
-                    rows.append((n, a.view(np.int64), b.view(np.int64), np.concatenate(keys or [elements]).view(np.int64)))
-                n, a, b, keys = zip(*rows)
+                    keys = np.concatenate(keys or [elements]).view(np.int64)
+                    rows.append((n, a.view(np.int64), b.view(np.int64), *sketch(elements), keys))
+                *numbers, keys = zip(*rows)
                 ids = batch.column("doc_id").slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(n, pa.int64()), pa.array(a), pa.array(b), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "keys"],
+                    [ids, *(pa.array(x, pa.int64()) for x in numbers), pa.array(keys, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "set_a", "set_b", *SKETCH, "keys"],
                 )
 
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, " + "".join(f"{c} long, " for c in SKETCH) + "keys array<long>"
     return documents.select("doc_id", "text").mapInArrow(describe, schema)
 
 
-def stored_elements(documents: DataFrame, needed: DataFrame, size: int) -> DataFrame:
-    """The shingle sets of the documents in ``needed``, as sorted 64-bit values in bytes."""
-
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in chunks(batch):
-                words = Words(texts, lower=True)
-                cells = [shingles(words.of(i), size).tobytes() for i in range(len(texts))]
-                ids = batch.column("doc_id").slice(first, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(cells, pa.binary())], ["doc_id", "elements"])
-
-    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-    return texts.mapInArrow(elements, "doc_id long, elements binary").dropDuplicates(["doc_id"])
-
-
-def compare(pairs: DataFrame, elements: DataFrame) -> DataFrame:
-    """Adds the size of the ``overlap`` of the sets ``u`` and ``v`` to each pair."""
+def compare(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The size of the ``overlap`` of the shingle sets of each pair ``u`` and ``v``."""
 
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        right_id, right = None, np.empty(0, dtype=np.uint64)
         for batch in batches:
-            sizes = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (left, right))
-                at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-                sizes.append(int(np.count_nonzero(b[at] == a)))
-            ids = [batch.column("u"), batch.column("v")]
-            yield pa.RecordBatch.from_arrays([*ids, pa.array(sizes, pa.int64())], ["u", "v", "overlap"])
-
-    left = elements.select(F.col("doc_id").alias("v"), F.col("elements").alias("left"))
-    right = elements.select(F.col("doc_id").alias("u"), F.col("elements").alias("right"))
+            sizes, ids = [], batch.column("u").to_pylist()
+            for first, lefts in chunks(batch, "left"):
+                words = Words(lefts, lower=True)
+                for i in range(len(lefts)):
+                    if ids[first + i] != right_id:  # rows of one u mostly come together
+                        right_id, text = ids[first + i], batch.column("right")[first + i].as_py()
+                        right = shingles(Words([text.encode()], lower=True).of(0), size)
+                    left = shingles(words.of(i), size)
+                    at = np.minimum(np.searchsorted(right, left), len(right) - 1)
+                    sizes.append(int(np.count_nonzero(right[at] == left)))
+            columns = [batch.column("u"), batch.column("v"), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["u", "v", "overlap"])
+
+    left = texts.select(F.col("doc_id").alias("v"), F.col("text").alias("left"))
+    right = texts.select(F.col("doc_id").alias("u"), F.col("text").alias("right"))
     return pairs.join(left, "v").join(right, "u").mapInArrow(overlaps, "u long, v long, overlap long")
 
 
@@ -193,39 +197,51 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     same = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
     same = tables.table(same.agg(F.min("doc_id").alias("holder")), "holders")
     holders = sets.join(same.select(F.col("holder").alias("doc_id")), "doc_id", "left_semi")
-    listed = holders.select(F.col("doc_id").alias("v"), F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
-    first = listed.groupBy("key").agg(F.min(F.struct("n", "v")).alias("first"), F.count(F.lit(1)).alias("members"))
-    first = first.where("members > 1").select("key", F.col("first.v").alias("u"), F.col("first.n").alias("u_n"))
-    lists = tables.table(listed.join(first, "key").where("u <> v"), "lists")
+    listed = holders.select(F.col("doc_id").alias("v"), F.explode("keys").alias("key"))
+    met = listed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    met = tables.table(listed.join(met, "key"), "met")
+    weights = met.groupBy("v").agg(F.sum("members").alias("weight"))
+    weights = weights.join(sets.select(F.col("doc_id").alias("v"), F.col("n_shingles").alias("n")).distinct(), "v")
+    is_part = F.col("key").bitwiseAND(63) == PART
+    met = met.join(weights, "v").withColumn("order", F.when(is_part, -F.col("weight")).otherwise(F.col("n")))
+    first = met.groupBy("key").agg(F.min(F.struct("order", "v", "n")).alias("first"))
+    first = first.select("key", F.col("first.v").alias("u"), F.col("first.n").alias("u_n"))
+    lists = tables.table(met.select("key", "v", "n").join(first, "key").where("u <> v"), "lists")
 
     by_subset = lists.withColumn("shared", F.col("key").bitwiseAND(63)).where(F.col("shared") < PART)
     links = by_subset.where(similar("shared", "n", "u_n", limit)).select("u", "v")
 
-    by_part = lists.where(F.col("key").bitwiseAND(63) == PART)
+    by_part = lists.where(is_part)
     pairs = tables.table(by_part.select("u", "v", "n", "u_n").distinct(), "pairs")
     needed = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    elements = tables.table(stored_elements(documents, needed, size), "elements")
-    known = compare(pairs.select("u", "v"), elements).join(pairs, ["u", "v"])
+    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = tables.table(texts, "texts")
+    known = compare(pairs.select("u", "v"), texts, size).join(pairs, ["u", "v"])
     distance = F.expr("1 - overlap / (n + u_n - overlap)")
     known = known.select("u", "v", similar("overlap", "n", "u_n", limit).alias("linked"), distance.alias("distance"))
     known = tables.table(known, "known")
 
     reach = float(1 - limit) + 1e-9
+    sketches = sets.select(F.col("doc_id").alias("v"), *SKETCH).dropDuplicates(["v"])
     placed = by_part.join(known, ["u", "v"]).withColumn("band", F.floor(F.col("distance") / reach))
     placed = tables.table(placed.select("key", "v", "n", "linked", "distance", "band"), "placed")
+    open_lists = placed.where("NOT linked").select("key").distinct()
+    placed = placed.join(open_lists, "key", "left_semi").join(sketches, "v")
     apart = placed.where("NOT linked").select(
         "key",
-        *(F.col(c).alias(f"x_{c}") for c in ("v", "n", "distance")),
+        *(F.col(c).alias(f"x_{c}") for c in ("v", "n", "distance", *SKETCH)),
         F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band"),
     )
+    bits = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"x_{c}"))) for c in SKETCH), F.lit(0))
     close = apart.join(placed, ["key", "band"]).where(
         (F.abs(F.col("distance") - F.col("x_distance")) <= reach)
         & (F.col("linked") & (F.col("v") != F.col("x_v")) | (F.col("v") > F.col("x_v")))
         & (F.least("n", "x_n") >= float(limit) * F.greatest("n", "x_n") - 1e-6)
+        & (bits * (limit.denominator + limit.numerator) <= (F.col("n") + F.col("x_n")) * (limit.denominator - limit.numerator))
     )
     more = close.select(F.col("x_v").alias("u"), "v", F.col("x_n").alias("u_n"), "n").distinct()
     more = tables.table(more, "more")
-    late = compare(more.select("u", "v"), elements).join(more, ["u", "v"]).where(similar("overlap", "n", "u_n", limit))
+    late = compare(more.select("u", "v"), texts, size).join(more, ["u", "v"]).where(similar("overlap", "n", "u_n", limit))
 
     links = links.union(known.where("linked").select("u", "v")).union(late.select("u", "v"))
     components = tables.table(connected_components(links, tables), "components")
