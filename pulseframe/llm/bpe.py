@@ -3,7 +3,7 @@
 Each new word is first cut greedily into the longest vocabulary entries. A cut is what the merges
 would give exactly if no merge can ever cross a border between two neighbouring tokens, so all
 distinct neighbouring pairs of a batch are tested at once. Only words with a failing pair go through
-the merges one by one. Results per word are kept, as texts repeat most of their words.
+the merges, one merge at a time in each of them. Results per word are kept, as texts repeat most of their words.
 
 Texts are normalised and split as the vocabulary file says: NFC, white space, lower case, then
 contractions, runs of letters, single digits and runs of symbols. Texts with characters beyond
@@ -14,6 +14,7 @@ empty texts have no tokens and decode to an empty text.
 from __future__ import annotations
 
 import functools
+import gc
 import hashlib
 import json
 import os
@@ -81,19 +82,21 @@ class WordEncoder:
         self.inner = {t: i for t, i in fit.items() if not t.endswith(WORD_END)}
         self.reach: dict[str, int] = {}
         for text in self.inner:
-            self.reach[text[:2]] = max(self.reach.get(text[:2], 1), len(text))
+            self.reach[text[:3]] = max(self.reach.get(text[:3], 1), len(text))
 
     def _prepare_pairs(self) -> None:
         """Per token, what its border symbols are as merges build it up, and until which merge each lasts."""
-        size = max(self.ids.values()) + 1
+        size = self.size = max(self.ids.values()) + 1
+        pairs = sorted((left * size + right, merge) for (left, right), merge in self.merges.items())
+        self.pair_keys, self.pair_merges = np.array(pairs, dtype=np.int64).reshape(-1, 2).T.copy()
         self.proposable = np.zeros(size, dtype=bool)
+        for token, merged in zip(self.ids.values(), self._merge([self._symbols(text) for text in self.ids])):
+            self.proposable[token] = len(merged) == 1
         halves: dict[int, tuple[int, int, int]] = {}
         for (left, right), merge in self.merges.items():
             halves.setdefault(merge & (1 << ID_BITS) - 1, (merge >> ID_BITS, left, right))
         sides: list[list[list[tuple[int, int]]]] = [[[] for _ in range(size)] for _ in range(2)]
-        for text, token in self.ids.items():
-            symbols = self._symbols(text)
-            self.proposable[token] = len(symbols) == 1 or self._merge(symbols) == [token]
+        for token in self.ids.values():
             for side in (0, 1):
                 at, until = token, NEVER
                 while True:
@@ -109,10 +112,6 @@ class WordEncoder:
                 for i, step in enumerate(steps):
                     symbol[token, i], until[token, i] = step
             self.borders.append((symbol, until))
-        pairs = sorted((left * size + right, merge >> ID_BITS) for (left, right), merge in self.merges.items())
-        self.size = size
-        self.pair_keys = np.array([k for k, _ in pairs], dtype=np.int64)
-        self.pair_ranks = np.array([r for _, r in pairs], dtype=np.int64)
 
     def _symbols(self, text: str) -> list[int]:
         ended = text.endswith(WORD_END) and text != WORD_END
@@ -121,24 +120,46 @@ class WordEncoder:
             letters[-1] += WORD_END
         return [self.ids[c] for c in letters]
 
-    def _merge(self, symbols: list[int]) -> list[int]:
-        """Applies the merges in order of rank, leftmost first."""
-        merge = self.merges.get
-        symbols = list(symbols)
-        open_merges = [merge(pair, UNMERGED) for pair in zip(symbols, symbols[1:])]
-        while open_merges:
-            best = min(open_merges)
-            if best == UNMERGED:
-                break
-            i = open_merges.index(best)
-            symbols[i] = best & (1 << ID_BITS) - 1
-            del symbols[i + 1]
-            del open_merges[i]
-            if i:
-                open_merges[i - 1] = merge((symbols[i - 1], symbols[i]), UNMERGED)
-            if i < len(open_merges):
-                open_merges[i] = merge((symbols[i], symbols[i + 1]), UNMERGED)
-        return symbols
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For pairs of symbols, the merge that joins them: its rank, and the new symbol in the low bits."""
+        keys = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_merges[at], UNMERGED)
+
+    def _merge(self, words: list[list[int]]) -> list[list[int]]:
+        """Applies the merges to the symbols of each word, in order of rank, leftmost first."""
+        if not words:
+            return []
+        symbols = np.array([s for w in words for s in w], dtype=np.int64)
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        merges = np.full(len(symbols), UNMERGED)  # of each symbol with the next one of its word
+        inside = np.flatnonzero(owner[1:] == owner[:-1])
+        merges[inside] = self._joined(symbols[inside], symbols[inside + 1])
+        done = []
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            sizes = np.diff(starts, append=len(owner))
+            best = np.repeat(np.minimum.reduceat(merges, starts), sizes)
+            more = best < UNMERGED
+            if not more.all():
+                done.append((owner[~more], symbols[~more]))
+                symbols, owner, merges, best = symbols[more], owner[more], merges[more], best[more]
+            at = np.flatnonzero(merges == best)
+            at = at[np.diff(owner[at], prepend=-1) != 0]
+            symbols[at] = merges[at] & (1 << ID_BITS) - 1
+            kept = np.ones(len(symbols), dtype=bool)
+            kept[at + 1] = False
+            symbols, owner, merges = symbols[kept], owner[kept], merges[kept]
+            at -= np.arange(len(at))  # each word before has lost one symbol
+            merges[at] = UNMERGED
+            changed = np.concatenate((at, at[at > 0] - 1))
+            changed = changed[changed + 1 < len(owner)]
+            changed = changed[owner[changed] == owner[changed + 1]]
+            merges[changed] = self._joined(symbols[changed], symbols[changed + 1])
+        owner, symbols = (np.concatenate(part) for part in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        symbols, ends = symbols[order].tolist(), np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
+        return [symbols[start:end] for start, end in zip([0, *ends], ends)]
 
     def _propose(self, word: str) -> list[int]:
         """Cuts a word, in vocabulary characters, into the longest entries from the left."""
@@ -149,7 +170,7 @@ class WordEncoder:
             if token is not None:
                 out.append(token)
                 break
-            to = min(end - 1, at + reach(word[at : at + 2], 1))
+            to = min(end - 1, at + reach(word[at : at + 3], 2))
             while (token := inner(word[at:to])) is None:
                 to -= 1
             out.append(token)
@@ -166,9 +187,7 @@ class WordEncoder:
                 rows = np.flatnonzero(fine & (x >= 0) & (y >= 0))
                 if not len(rows):
                     break
-                keys = x[rows] * self.size + y[rows]
-                at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-                rank = np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
+                rank = self._joined(x[rows], y[rows]) >> ID_BITS
                 joins = (rank < NEVER) & (rank < a_until[left[rows], i]) & (rank <= b_until[right[rows], j])
                 fine[rows[joins]] = False
         return fine
@@ -183,11 +202,12 @@ class WordEncoder:
         owner = np.repeat(np.arange(len(names)), [len(p) for p in proposals])
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, which = np.unique(flat[inside] * self.size + flat[inside + 1], return_inverse=True)
-        failing = set(owner[inside[~self.independent(pairs // self.size, pairs % self.size)[which]]].tolist())
-        for i, (name, tokens) in enumerate(zip(names, proposals)):
-            if i in failing:
-                tokens = self._merge(self._symbols(spelled[i] + WORD_END))
-            self.known[name] = (len(tokens), " ".join([self.names[t] for t in tokens]), " ".join([self.texts[t] for t in tokens]))
+        failing = np.unique(owner[inside[~self.independent(pairs // self.size, pairs % self.size)[which]]]).tolist()
+        for i, tokens in zip(failing, self._merge([self._symbols(spelled[i] + WORD_END) for i in failing])):
+            proposals[i] = tokens
+        number, text = self.names.__getitem__, self.texts.__getitem__
+        for name, tokens in zip(names, proposals):
+            self.known[name] = (len(tokens), " ".join(map(number, tokens)), " ".join(map(text, tokens)))
 
     @functools.cached_property
     def library(self):
@@ -219,10 +239,20 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per text: number of tokens, their ids and their texts, both joined by spaces."""
+        collecting = gc.isenabled()
+        gc.disable()  # the many small tuples form no cycles, and walking them takes a tenth of the time
+        try:
+            return self._encode(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         split = [self.split(t) for t in texts]
         if len(self.known) > KEPT_WORDS:  # words that still occur come back from the earlier half
             self.known, self.earlier = {}, self.known
-        new = {w for words in split for w in words}.difference(self.known)
+        found = [list(map(self.known.get, words)) for words in split]
+        new = {w for words, values in zip(split, found) if None in values for w, v in zip(words, values) if v is None}
         seen = new.intersection(self.earlier)
         self.known.update({w: self.earlier[w] for w in seen})
         new -= seen
@@ -231,9 +261,10 @@ class WordEncoder:
             self.learn(new - marked)
             self.known.update({w: (1, str(self.special[w[1:]]), w[1:]) for w in marked})
         out = []
-        for words in split:
-            found = [self.known[w] for w in words]
-            out.append((sum([f[0] for f in found]), " ".join([f[1] for f in found]), " ".join([f[2] for f in found])))
+        for words, values in zip(split, found):
+            values = [v or self.known[w] for w, v in zip(words, values)]
+            counts, ids, tokens = zip(*values) if values else ((), (), ())
+            out.append((sum(counts), " ".join(ids), " ".join(tokens)))
         return out
 
 
