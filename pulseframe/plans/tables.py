@@ -101,8 +101,11 @@ def list_record_types(spark: SparkSession, tables_dir: str, warehouse: str | Non
 def energy_union(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publishes ``kCal_union``: the energy metric tables together, with ``kcal``."""
     inp = load_inputs(spark, tables_dir)
-    names = [r["table_name"] for r in _find_tables(inp.registry, "EnergyBurned").collect()]
-    out = rollups.energy_union([inp.metric(n) for n in names])
+    specs = [s for s in inp.specs if "EnergyBurned" in s.table_name]
+    if len({frozenset(s.columns) for s in specs}) != 1:
+        raise ValueError(f"the energy tables need the same columns: {[s.table_name for s in specs]}")
+    rows = inp.metrics(*(s.table_name for s in specs)).select(*DEFAULT_KEYS, *specs[0].columns)
+    out = rollups.energy_union([rows])
     return write_table(out, "kCal_union", root=warehouse, comment="union of the energy metric tables")
 
 
@@ -124,9 +127,8 @@ def minute_heart_rate_zones(spark: SparkSession, tables_dir: str, warehouse: str
 def daily_health_summary(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publishes ``dailyAgg_mass_move_gold``, the daily heart rate, energy and weight table."""
     inp = load_inputs(spark, tables_dir)
-    out = rollups.daily_health_summary(
-        inp.metric(common.HEART_RATE), inp.metric(common.ACTIVE_ENERGY), inp.metric(common.BODY_MASS), DEFAULT_KEYS
-    )
-    return write_table(out, "dailyAgg_mass_move_gold", root=warehouse, comment="daily_mass_move_gold")
+    metrics = (common.HEART_RATE, common.ACTIVE_ENERGY, common.BODY_MASS)
+    out = rollups.summarise_days(inp.metrics(*metrics).withColumnRenamed("table_name", "metric"), metrics, DEFAULT_KEYS)
+    return write_table(out, "dailyAgg_mass_move_gold", root=warehouse, comment="heart rate, active energy and weight per day")
 
 

@@ -107,9 +107,19 @@ def read_registry(spark: SparkSession, path: str, fmt: str | None = None) -> Dat
     return spark.read.parquet(path)
 
 
-def _check_rule(spark: SparkSession, spec_columns: tuple[str, ...], rule: str) -> None:
-    schema = T.StructType([T.StructField(c, METRIC_COLUMN_TYPES[c]) for c in spec_columns])
-    probe = spark.createDataFrame([], schema)
+def _check_rules(spark: SparkSession, columns: tuple[str, ...], rules: list[str]) -> None:
+    """Fails unless every rule is a predicate over the columns. One analysis covers all of them."""
+    probe = spark.range(0).select(*(F.lit(None).cast(METRIC_COLUMN_TYPES[c]).alias(c) for c in columns))
+    try:
+        found = probe.select(*(F.expr(rule).alias(f"r{i}") for i, rule in enumerate(rules))).schema
+    except Exception:  # checking them one by one names the faulty rule
+        found = []
+    if len(found) != len(rules) or not all(isinstance(f.dataType, (T.BooleanType, T.NullType)) for f in found):
+        for rule in rules:
+            _check_rule(probe, columns, rule)
+
+
+def _check_rule(probe: DataFrame, spec_columns: tuple[str, ...], rule: str) -> None:
     try:
         field_type = probe.select(F.expr(rule).alias("r")).schema["r"].dataType
     except AnalysisException as exc:
@@ -131,6 +141,7 @@ def validate_registry(spark: SparkSession, decoded: DataFrame) -> list[MetricSpe
     specs: list[MetricSpec] = []
     seen_sources: dict[str, str] = {}
     seen_tables: dict[str, str] = {}
+    rules_by_columns: dict[tuple[str, ...], list[str]] = {}
     for r in rows:
         name, source = r["table_name"], r["source_name"]
         if name is None or source is None:
@@ -157,8 +168,10 @@ def validate_registry(spark: SparkSession, decoded: DataFrame) -> list[MetricSpe
         for rule in rules.values():
             if rule is None:
                 raise RegistryError(f"table {name!r} has a rule without a predicate")
-            _check_rule(spark, tuple(columns), rule)
+            rules_by_columns.setdefault(tuple(columns), []).append(rule)
         specs.append(MetricSpec(name, source, tuple(columns), dict(rules), r["comments"]))
+    for columns, rules in rules_by_columns.items():
+        _check_rules(spark, columns, rules)
     return specs
 
 
