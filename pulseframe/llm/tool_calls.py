@@ -8,6 +8,9 @@ steps, so one of n calls takes about log2(n) joins; no conversation is ever gath
 Each row has a ``status``: ``ok``, ``no_result``, ``no_call`` (a result without a call), ``unknown_tool``,
 ``invalid_arguments`` (no JSON, or against the tool's schema) or ``cycle``. A missing ``after`` counts as
 none. Null ids match nothing. If an id is repeated, each of its calls is linked with each of its results.
+
+Turns that are neither a call nor a result are plain messages: rows of status ``message`` that stand at
+their own turn. A null role or text is null in the JSON; a null turn has no place in the order.
 """
 
 from __future__ import annotations
@@ -100,3 +103,26 @@ def format_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict])
         .otherwise(F.col("written.status"))
     )
     return written.select("conv_id", "latest_turn", "depth", "call_id", "name", status.alias("status"), "written.json")
+
+
+def format_messages(messages: DataFrame) -> DataFrame:
+    """One row per plain message, with the columns of ``format_calls``.
+
+    ``messages`` has ``conv_id``, ``turn``, ``role`` and ``content``.
+    """
+
+    @F.pandas_udf("string")
+    def write(rows: pd.DataFrame) -> pd.Series:
+        messages = zip(rows["role"], rows["content"])
+        return pd.Series([canonical({"message": {"role": r, "content": c}}) for r, c in messages], dtype=object)
+
+    nothing = F.lit(None).cast("string")
+    return messages.select(
+        "conv_id",
+        F.col("turn").alias("latest_turn"),
+        F.lit(0).alias("depth"),
+        nothing.alias("call_id"),
+        nothing.alias("name"),
+        F.lit("message").alias("status"),
+        write(F.struct("role", "content")).alias("json"),
+    )

@@ -178,3 +178,13 @@ def test_calls_are_linked_ordered_and_validated(spark):
     assert {i: r.status for i, r in found.items()} == expected
     assert found["a"].json == '{"call":{"arguments":{"n":1},"id":"a","name":"t"},"result":"one"}'
     assert (found["b"].latest_turn, found["b"].depth) < (found["a"].latest_turn, found["a"].depth)
+
+
+def test_plain_messages_keep_their_turn_and_text(spark):
+    rows = [(1, 0, "user", 'say "é"'), (1, None, None, None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, content string")
+    found = {(r.latest_turn, r.status, r.json) for r in tool_calls.format_messages(messages).collect()}
+    assert found == {
+        (0, "message", '{"message":{"content":"say \\"é\\"","role":"user"}}'),
+        (None, "message", '{"message":{"content":null,"role":null}}'),
+    }
