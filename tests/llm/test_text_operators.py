@@ -152,6 +152,18 @@ def test_mixtures_keep_columns_and_budgets(documents, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mixtures_spend_what_long_documents_leave_over(spark):
+    lengths = {"long": [1000, 1000, 1000], "mid": [300] * 10, "short": [7] * 400}
+    rows = [(name, "be " * n) for name, sizes in lengths.items() for n in sizes]
+    documents = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, source string, text string")
+    levels = {"top": "IF(source = 'long', 'a', 'b')", "source": "source"}
+    for budget in (900, 2600, 5000):
+        mixed = mixing.mix_sources(documents, levels, {}, budget=budget, epochs=1)
+        spent = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.length("text") / 3).alias("n")).collect()}
+        assert abs(sum(spent.values()) - budget) <= 4
+        assert abs(spent.get("long", 0) - budget / 2) <= 500
+
+
 def test_counts_after_edits_match_a_full_count():
     counts, draw = token_counts.counter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")), random.Random(4)
     make = lambda n: "".join(draw.choice(["a", " ", "\n", "'re", "1", "é!", "word"]) for _ in range(n))
