@@ -8,8 +8,9 @@ spreads over several tasks). Keys that occur once are settled by the index alone
 more often form chains: there the texts themselves are compared, byte by byte, by grouping on them.
 
 Texts are equal if they are identical once each run of white space (space, \\x09 to \\x0D) is one
-space; null counts as empty. Rows that repeat a document id and its text count as copies and are kept
-or dropped together. A null id stays only if no copy has an id.
+space; null counts as empty. Exactly one row of each group of equal texts stays: the one with the smallest
+document id, and among rows that repeat this id the first by row number. A null id stays only if no copy
+has an id. Row numbers are stored before they are used, so they hold however often the input is read.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pulseframe.llm.shared import Intermediates, read_table
 
 MOST_BITS = 16
 BUCKET_ROWS = 100_000
+ROW = "dedup_row"
 
 
 def normalised(text: str = "text") -> Column:
@@ -44,47 +46,56 @@ def directory(entries: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
 
 
 def build_index(documents: DataFrame, tables: Intermediates, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Writes the index: ``bucket``, ``depth``, ``key``, ``doc_id`` and ``text_sha256``, in bucket order."""
+    """Writes the index: ``bucket``, ``depth``, ``key``, ``doc_id``, row number and ``text_sha256``, in bucket order."""
     text = normalised()
-    entries = documents.select("doc_id", F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
+    entries = documents.select("doc_id", ROW, F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
     entries = tables.table(entries, "entries")
     entries = entries.withColumn("slot", F.shiftrightunsigned("key", 64 - MOST_BITS).cast("int"))
     placed = entries.join(F.broadcast(directory(entries, bucket_rows)), "slot")
     ordered = placed.repartitionByRange("bucket", "key", "doc_id").sortWithinPartitions("bucket", "key", "doc_id")
-    return tables.table(ordered.select("bucket", "depth", "key", "doc_id", "text_sha256"), "index")
+    return tables.table(ordered.select("bucket", "depth", "key", "doc_id", ROW, "text_sha256"), "index")
 
 
 def duplicate_groups(documents: DataFrame, index: DataFrame, tables: Intermediates) -> DataFrame:
-    """Per text of a chain: its ``key``, digest, smallest document id and number of rows."""
+    """Per text of a chain: its ``key``, digest, smallest document id, number of rows, and the row that stays."""
     chains = index.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = index.join(chains, "key").select("doc_id", "key").distinct()
     texts = documents.select("doc_id", normalised().alias("text")).withColumn("key", F.xxhash64("text"))
     same = texts["doc_id"].eqNullSafe(members["doc_id"]) & (texts["key"] == members["key"])
     chained = texts.join(members, same, "left_semi")
     groups = chained.groupBy("key", "text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return tables.table(groups.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "groups")
+    groups = tables.table(groups.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "groups")
+    holders = index.join(groups, ["key", "text_sha256"]).where("doc_id <=> keep_id")
+    holders = holders.groupBy("key", "text_sha256").agg(F.min(ROW).alias("keep_row"))
+    return tables.table(groups.join(holders, ["key", "text_sha256"]), "kept-rows")
 
 
-def find_duplicates(documents: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """One row per document: the copy that stays, the number of copies, and the text's digest."""
-    tables = Intermediates(documents.sparkSession, "exact-dedup")
-    index = build_index(documents, tables, bucket_rows)
-    groups = duplicate_groups(documents, index, tables)
-    found = index.join(groups, ["key", "text_sha256"], "left")
-    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+def mark_copies(numbered: DataFrame, tables: Intermediates, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """What ``find_duplicates`` returns, with the row number that the documents came with."""
+    index = build_index(numbered, tables, bucket_rows)
+    found = index.join(duplicate_groups(numbered, index, tables), ["key", "text_sha256"], "left")
     return found.select(
+        ROW,
         "doc_id",
-        keep_id.alias("keep_id"),
+        F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        F.coalesce(F.col(ROW) == F.col("keep_row"), F.lit(True)).alias("kept"),
         "text_sha256",
     )
 
 
+def find_duplicates(documents: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """One row per document: the copy that stays, the number of copies, and the text's digest."""
+    tables = Intermediates(documents.sparkSession, "exact-dedup")
+    return mark_copies(documents.withColumn(ROW, F.monotonically_increasing_id()), tables, bucket_rows).drop(ROW)
+
+
 def drop_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents without later copies of a text, all columns as they came."""
-    dropped = find_duplicates(documents).where("not kept").select(F.col("doc_id").alias("copy_id"))
-    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
+    """One document of each group with equal texts, all columns as they came."""
+    tables = Intermediates(documents.sparkSession, "exact-dedup")
+    numbered = tables.table(documents.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    copies = mark_copies(numbered, tables).where("not kept").select(ROW)
+    return numbered.join(copies, ROW, "left_anti").select(documents.columns)
 
 
 def deduplicate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,6 +85,15 @@ def test_exact_duplicates(documents, nothing):
     assert exact_dedup.find_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_equal_texts_stays_whatever_its_id(spark):
+    rows = [(1, "a b"), (1, "a b"), (2, "a  b"), (None, "c"), (None, "c"), (None, "a b"), (2, "d"), (3, "e"), (3, "f")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.drop_duplicates(documents)
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b"), (2, "d"), (3, "e"), (3, "f"), (None, "c")]
+    found = exact_dedup.find_duplicates(documents).where("kept").collect()
+    assert sorted((str(r.doc_id), r.group_size) for r in found) == [("1", 4), ("2", 1), ("3", 1), ("3", 1), ("None", 2)]
+
+
 def test_bpe_equals_the_library(documents, nothing):
     from tokenizers import Tokenizer
 
