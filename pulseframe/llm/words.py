@@ -36,12 +36,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, list[bytes]]]:
+def chunks(
+    batch: pa.RecordBatch, column: str = "text", most_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive rows of a batch as (first row, texts), about a megabyte at a time; null is empty."""
     texts, first, size = [], 0, 0
     for row, value in enumerate(batch.column(column)):
         text = (value.as_py() or "").encode()
-        if texts and size + len(text) > CHUNK_BYTES:
+        if texts and size + len(text) > most_bytes:
             yield first, texts
             texts, first, size = [], row, 0
         texts.append(text)
@@ -51,13 +53,16 @@ def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, l
 
 
 class Words:
-    """The words of some texts: ``hashes``, byte ranges ``starts``/``ends``, and where each text's words begin."""
+    """The words of some texts: ``hashes``, byte ranges ``starts``/``ends``, and where each text's words begin.
 
-    def __init__(self, texts: Iterable[bytes], lower: bool = False):
+    ``breaks`` tells for each byte value whether it separates words; space must be among them.
+    """
+
+    def __init__(self, texts: Iterable[bytes], lower: bool = False, breaks: np.ndarray = SPACES):
         texts = list(texts)
         data = np.frombuffer(b" ".join(texts), dtype=np.uint8)
         self.data = LOWER[data] if lower else data
-        edges = np.diff(np.concatenate(([True], SPACES[self.data], [True])).view(np.int8))
+        edges = np.diff(np.concatenate(([True], breaks[self.data], [True])).view(np.int8))
         self.starts, self.ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
         borders = np.cumsum([0] + [len(t) + 1 for t in texts])
         self.first = np.searchsorted(self.starts, borders)
