@@ -8,6 +8,9 @@ Equal sets are joined first, by digest, and one of them stands for all. The othe
   more than the most shingles in which similar sets of its size differ, so similar sets have a part in
   common. Each part is looked up in an inverted list of parts.
 
+Almost every key occurs in one set only. Keys are counted first, and a set is listed under those alone
+that a filter of fixed size lets pass.
+
 The border between small and large is the size up to which listing subsets costs no more than
 listing the parts and comparing whole sets.
 
@@ -36,6 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.components import connected_components
+from pulseframe.llm.frequent import FrequentKeys, may_be_frequent
 from pulseframe.llm.shared import Intermediates, read_table
 from pulseframe.llm.words import Words, chunks, grams, mix
 
@@ -132,8 +136,8 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
-def list_sets(documents: DataFrame, size: int, plan: Plan) -> DataFrame:
-    """Per document: number of shingles, a 128-bit digest of the set, its sketch, and the keys it is listed under."""
+def describe_sets(documents: DataFrame, size: int) -> DataFrame:
+    """Per document: number of shingles, a 128-bit digest of the set and its sketch."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,24 +145,47 @@ def list_sets(documents: DataFrame, size: int, plan: Plan) -> DataFrame:
                 words, rows = Words(texts, lower=True), []
                 for i in range(len(texts)):
                     elements = shingles(words.of(i), size)
-                    n, keys = len(elements), []
-                    if n:
-                        keys += subset_keys(elements, plan) if n <= plan.largest_small else []
-                        keys += part_keys(elements, plan) if n >= plan.levels[0] else []
                     a, b = mix(elements).sum(dtype=np.uint64), mix(~elements).sum(dtype=np.uint64)
-                    keys = np.concatenate(keys or [elements]).view(np.int64)
-                    rows.append((n, a.view(np.int64), b.view(np.int64), *sketch(elements), keys))
-                *numbers, keys = zip(*rows)
+                    rows.append((len(elements), a.view(np.int64), b.view(np.int64), *sketch(elements)))
                 ids = batch.column("doc_id").slice(first, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *(pa.array(x, pa.int64()) for x in numbers), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", *SKETCH, "keys"],
-                )
+                numbers = [pa.array(x, pa.int64()) for x in zip(*rows)]
+                yield pa.RecordBatch.from_arrays([ids, *numbers], ["doc_id", "n_shingles", "set_a", "set_b", *SKETCH])
 
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, " + "".join(f"{c} long, " for c in SKETCH) + "keys array<long>"
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, " + ", ".join(f"{c} long" for c in SKETCH)
     return documents.select("doc_id", "text").mapInArrow(describe, schema)
 
 
+def list_keys(documents: DataFrame, size: int, plan: Plan, shared: FrequentKeys | None = None) -> DataFrame:
+    """One row per key that a set is listed under, with the set's document ``v`` and size ``n``.
+
+    With ``shared``, only keys that it lets pass.
+    """
+
+    def keys_of(elements: np.ndarray) -> np.ndarray:
+        keys, n = [elements[:0]], len(elements)
+        if n:
+            keys += subset_keys(elements, plan) if n <= plan.largest_small else []
+            keys += part_keys(elements, plan) if n >= plan.levels[0] else []
+        return np.concatenate(keys)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.table() if shared else None
+        for batch in batches:
+            for first, texts in chunks(batch):
+                words = Words(texts, lower=True)
+                sets = [shingles(words.of(i), size) for i in range(len(texts))]
+                lists = [keys_of(elements) for elements in sets]
+                if shared:
+                    lists = [keys[may_be_frequent(table, keys)] for keys in lists]
+                each = pa.array(np.repeat(np.arange(len(texts)), [len(keys) for keys in lists]))
+                ids = batch.column("doc_id").slice(first, len(texts)).take(each)
+                sizes = pa.array([len(elements) for elements in sets], pa.int64()).take(each)
+                keys = pa.array(np.concatenate(lists).view(np.int64))
+                yield pa.RecordBatch.from_arrays([keys, ids, sizes], ["key", "v", "n"])
+
+    return documents.select("doc_id", "text").mapInArrow(listed, "key long, v long, n long")
+
+
 def compare(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """The size of the ``overlap`` of the shingle sets of each pair ``u`` and ``v``."""
 
@@ -192,21 +219,26 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     """One row per document: ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     limit = Fraction(threshold)
     plan, tables = Plan(limit), Intermediates(documents.sparkSession, "jaccard")
-    sets = tables.table(list_sets(documents, size, plan), "sets")
-
-    same = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
-    same = tables.table(same.agg(F.min("doc_id").alias("holder")), "holders")
-    holders = sets.join(same.select(F.col("holder").alias("doc_id")), "doc_id", "left_semi")
-    listed = holders.select(F.col("doc_id").alias("v"), F.explode("keys").alias("key"))
+    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    sets = tables.table(describe_sets(documents, size), "sets")
+
+    linkable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    same = tables.table(linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("holder")), "holders")
+    copies = linkable.join(same.select(F.col("holder").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
+    copies = tables.table(copies.distinct(), "copies")
+    holders = documents.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    shared = FrequentKeys(list_keys(holders, size, plan).select("key", F.lit(1).alias("n")), 2)
+    listed = tables.table(list_keys(holders, size, plan, shared), "listed")
     met = listed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = tables.table(listed.join(met, "key"), "met")
     weights = met.groupBy("v").agg(F.sum("members").alias("weight"))
-    weights = weights.join(sets.select(F.col("doc_id").alias("v"), F.col("n_shingles").alias("n")).distinct(), "v")
     is_part = F.col("key").bitwiseAND(63) == PART
     met = met.join(weights, "v").withColumn("order", F.when(is_part, -F.col("weight")).otherwise(F.col("n")))
     first = met.groupBy("key").agg(F.min(F.struct("order", "v", "n")).alias("first"))
     first = first.select("key", F.col("first.v").alias("u"), F.col("first.n").alias("u_n"))
     lists = tables.table(met.select("key", "v", "n").join(first, "key").where("u <> v"), "lists")
+    tables.drop("listed")
+    tables.drop("met")
 
     by_subset = lists.withColumn("shared", F.col("key").bitwiseAND(63)).where(F.col("shared") < PART)
     links = by_subset.where(similar("shared", "n", "u_n", limit)).select("u", "v")
@@ -241,10 +273,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     )
     more = close.select(F.col("x_v").alias("u"), "v", F.col("x_n").alias("u_n"), "n").distinct()
     more = tables.table(more, "more")
+    tables.drop("placed")
     late = compare(more.select("u", "v"), texts, size).join(more, ["u", "v"]).where(similar("overlap", "n", "u_n", limit))
 
     links = links.union(known.where("linked").select("u", "v")).union(late.select("u", "v"))
     components = tables.table(connected_components(links, tables), "components")
+    for name in ("lists", "pairs", "texts", "known", "more"):
+        tables.drop(name)
     groups = same.join(components, F.col("holder") == F.col("node"), "left")
     groups = groups.select("set_a", "set_b", F.coalesce("component", "holder").alias("component_id"))
     groups = tables.table(groups, "groups")
