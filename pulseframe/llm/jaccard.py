@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import functools
 import math
+import uuid
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import combinations
@@ -45,6 +46,7 @@ from pulseframe.llm.words import Words, chunks, grams, mix
 
 PART = 63  # the low six bits of a key: the size of the subset it stands for, or this for a part
 LEVEL_RATIO = 1.3
+SLICE_PAIRS = 1000
 SKETCH = [f"sketch_{i}" for i in range(4)]
 
 
@@ -186,28 +188,36 @@ def list_keys(documents: DataFrame, size: int, plan: Plan, shared: FrequentKeys
     return documents.select("doc_id", "text").mapInArrow(listed, "key long, v long, n long")
 
 
-def compare(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """The size of the ``overlap`` of the shingle sets of each pair ``u`` and ``v``."""
+def compare(pairs: DataFrame, texts: DataFrame, size: int, tables: Intermediates) -> DataFrame:
+    """The size of the ``overlap`` of the shingle sets of each pair ``u`` and ``v``.
+
+    The text of ``u`` goes once to each slice of up to about a thousand pairs, ahead of the other texts.
+    """
 
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        right_id, right = None, np.empty(0, dtype=np.uint64)
+        centre = np.empty(0, dtype=np.uint64)
         for batch in batches:
-            sizes, ids = [], batch.column("u").to_pylist()
-            for first, lefts in chunks(batch, "left"):
-                words = Words(lefts, lower=True)
-                for i in range(len(lefts)):
-                    if ids[first + i] != right_id:  # rows of one u mostly come together
-                        right_id, text = ids[first + i], batch.column("right")[first + i].as_py()
-                        right = shingles(Words([text.encode()], lower=True).of(0), size)
-                    left = shingles(words.of(i), size)
-                    at = np.minimum(np.searchsorted(right, left), len(right) - 1)
-                    sizes.append(int(np.count_nonzero(right[at] == left)))
-            columns = [batch.column("u"), batch.column("v"), pa.array(sizes, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["u", "v", "overlap"])
-
-    left = texts.select(F.col("doc_id").alias("v"), F.col("text").alias("left"))
-    right = texts.select(F.col("doc_id").alias("u"), F.col("text").alias("right"))
-    return pairs.join(left, "v").join(right, "u").mapInArrow(overlaps, "u long, v long, overlap long")
+            found, others = [], batch.column("v").to_pylist()
+            for first, group in chunks(batch):
+                words = Words(group, lower=True)
+                for i in range(len(group)):
+                    elements = shingles(words.of(i), size)
+                    if others[first + i] is None:
+                        centre = elements
+                    at = np.minimum(np.searchsorted(centre, elements), len(centre) - 1)
+                    found.append(int(np.count_nonzero(centre[at] == elements)))
+            columns = [batch.column("u"), batch.column("v"), pa.array(found, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["u", "v", "overlap"]).filter(batch.column("v").is_valid())
+
+    groups = pairs.groupBy("u").agg(F.ceil(F.count(F.lit(1)) / SLICE_PAIRS).alias("slices"))
+    others = pairs.select("u", "v").join(groups, "u")
+    others = others.select("u", F.pmod(F.xxhash64("v"), "slices").alias("slice"), "v", F.col("v").alias("doc_id"))
+    centres = groups.select("u", F.explode(F.expr("sequence(0L, slices - 1)")).alias("slice"))
+    centres = centres.select("u", "slice", F.lit(None).cast("bigint").alias("v"), F.col("u").alias("doc_id"))
+    wanted = tables.table(others.union(centres), f"wanted-{uuid.uuid4().hex}")
+    rows = wanted.join(texts, "doc_id").select("u", "slice", "v", "text").repartition("u", "slice")
+    rows = rows.sortWithinPartitions("u", "slice", F.asc_nulls_first("v")).select("u", "v", "text")
+    return rows.mapInArrow(overlaps, "u long, v long, overlap long")
 
 
 def similar(overlap: str, left: str, right: str, threshold: Fraction) -> F.Column:
@@ -248,7 +258,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     needed = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
     texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     texts = tables.table(texts, "texts")
-    known = compare(pairs.select("u", "v"), texts, size).join(pairs, ["u", "v"])
+    known = compare(pairs, texts, size, tables).join(pairs, ["u", "v"])
     distance = F.expr("1 - overlap / (n + u_n - overlap)")
     known = known.select("u", "v", similar("overlap", "n", "u_n", limit).alias("linked"), distance.alias("distance"))
     known = tables.table(known, "known")
@@ -274,7 +284,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     more = close.select(F.col("x_v").alias("u"), "v", F.col("x_n").alias("u_n"), "n").distinct()
     more = tables.table(more, "more")
     tables.drop("placed")
-    late = compare(more.select("u", "v"), texts, size).join(more, ["u", "v"]).where(similar("overlap", "n", "u_n", limit))
+    late = compare(more, texts, size, tables).join(more, ["u", "v"]).where(similar("overlap", "n", "u_n", limit))
 
     links = links.union(known.where("linked").select("u", "v")).union(late.select("u", "v"))
     components = tables.table(connected_components(links, tables), "components")
