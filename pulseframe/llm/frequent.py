@@ -8,8 +8,11 @@ still has to be counted: the filter saves work and decides nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 27
@@ -33,9 +36,36 @@ class FrequentKeys:
         out[self.cells] = self.bits
         return out
 
+    def passes(self, key: Column) -> Column:
+        """Whether a 64-bit key of a row passes the filter."""
+
+        @F.pandas_udf("boolean")
+        def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            table = self.table()
+            for keys in batches:
+                yield pd.Series(may_be_frequent(table, keys.to_numpy().view(np.uint64)))
+
+        return look_up(key)
+
 
 def may_be_frequent(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each key whether it passes the filter."""
     slots = keys >> np.uint64(64 - BITS)
     bits = table[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63))
     return (bits & np.uint64(1)).astype(bool)
+
+
+def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``ids``. Rows that the filter rules out are not shuffled."""
+    return documents.where(_may_be_in(ids)).join(ids, "doc_id", "left_semi")
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``ids``. Rows that the filter rules out are not shuffled."""
+    found = _may_be_in(ids)
+    return documents.where(~found).union(documents.where(found).join(ids, "doc_id", "left_anti").select(documents.columns))
+
+
+def _may_be_in(ids: DataFrame) -> Column:
+    keys = ids.select(F.xxhash64("doc_id").alias("key"), F.lit(1).alias("n"))
+    return FrequentKeys(keys, 1).passes(F.xxhash64("doc_id"))

@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.components import connected_components
-from pulseframe.llm.frequent import FrequentKeys, may_be_frequent
+from pulseframe.llm.frequent import FrequentKeys, may_be_frequent, with_ids, without_ids
 from pulseframe.llm.shared import Intermediates, read_table
 from pulseframe.llm.words import Words, chunks, grams, mix
 
@@ -236,7 +236,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     same = tables.table(linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("holder")), "holders")
     copies = linkable.join(same.select(F.col("holder").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
     copies = tables.table(copies.distinct(), "copies")
-    holders = documents.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    holders = without_ids(documents.where("doc_id IS NOT NULL"), copies)
     shared = FrequentKeys(list_keys(holders, size, plan).select("key", F.lit(1).alias("n")), 2)
     listed = tables.table(list_keys(holders, size, plan, shared), "listed")
     met = listed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -256,7 +256,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     by_part = lists.where(is_part)
     pairs = tables.table(by_part.select("u", "v", "n", "u_n").distinct(), "pairs")
     needed = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = with_ids(documents, tables.table(needed, "needed")).dropDuplicates(["doc_id"])
     texts = tables.table(texts, "texts")
     known = compare(pairs, texts, size, tables).join(pairs, ["u", "v"])
     distance = F.expr("1 - overlap / (n + u_n - overlap)")
@@ -301,8 +301,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
 
 def drop_near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8") -> DataFrame:
     """The documents with one of each group of near duplicates, all columns as they came."""
-    dropped = near_duplicates(documents, size, threshold).where("doc_id <> component_id")
-    return documents.join(dropped.select("doc_id"), "doc_id", "left_anti")
+    dropped = near_duplicates(documents, size, threshold).where("doc_id <> component_id").select("doc_id")
+    tables = Intermediates(documents.sparkSession, "near-copies")
+    return without_ids(documents, tables.table(dropped.distinct(), "dropped"))
 
 
 def join_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
