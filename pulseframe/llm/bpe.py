@@ -33,7 +33,7 @@ VOCABULARY = "word_bpe_49k.json"
 NEVER = np.iinfo(np.int32).max
 ID_BITS = 20
 UNMERGED = NEVER << ID_BITS
-KEPT_WORDS = 250_000
+KEPT_WORDS = 100_000
 ENCODED_TOGETHER = 256
 
 # The split pattern of the vocabulary file, written out for characters below U+0180.
