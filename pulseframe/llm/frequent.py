@@ -8,14 +8,13 @@ still has to be counted: the filter saves work and decides nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 27
+CELL_BITS = 18
+MAY_BE_IN = "coalesce(filter_bits & filter_bit, 0) <> 0"
 
 
 class FrequentKeys:
@@ -36,17 +35,6 @@ class FrequentKeys:
         out[self.cells] = self.bits
         return out
 
-    def passes(self, key: Column) -> Column:
-        """Whether a 64-bit key of a row passes the filter."""
-
-        @F.pandas_udf("boolean")
-        def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            table = self.table()
-            for keys in batches:
-                yield pd.Series(may_be_frequent(table, keys.to_numpy().view(np.uint64)))
-
-        return look_up(key)
-
 
 def may_be_frequent(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each key whether it passes the filter."""
@@ -56,16 +44,24 @@ def may_be_frequent(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``. Rows that the filter rules out are not shuffled."""
-    return documents.where(_may_be_in(ids)).join(ids, "doc_id", "left_semi")
+    """The documents whose ``doc_id`` is in ``ids``. Rows that a filter rules out are not shuffled."""
+    found = _filtered(documents, ids).where(MAY_BE_IN).select(documents.columns)
+    return found.join(ids, "doc_id", "left_semi")
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``ids``. Rows that the filter rules out are not shuffled."""
-    found = _may_be_in(ids)
-    return documents.where(~found).union(documents.where(found).join(ids, "doc_id", "left_anti").select(documents.columns))
-
-
-def _may_be_in(ids: DataFrame) -> Column:
-    keys = ids.select(F.xxhash64("doc_id").alias("key"), F.lit(1).alias("n"))
-    return FrequentKeys(keys, 1).passes(F.xxhash64("doc_id"))
+    """The documents whose ``doc_id`` is not in ``ids``. Rows that a filter rules out are not shuffled."""
+    filtered = _filtered(documents, ids)
+    clear = filtered.where(f"NOT ({MAY_BE_IN})").select(documents.columns)
+    others = filtered.where(MAY_BE_IN).select(documents.columns)
+    return clear.union(others.join(ids, "doc_id", "left_anti").select(documents.columns))
+
+
+def _filtered(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with the filter's cell for each. Its table has 2^18 rows at most, which all tasks get."""
+    place = F.xxhash64("doc_id")
+    cell = F.shiftrightunsigned(place, 64 - CELL_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+    cells = ids.groupBy(cell.alias("filter_cell")).agg(F.bit_or(bit).alias("filter_bits"))
+    marked = documents.withColumns({"filter_place": cell, "filter_bit": bit})
+    return marked.join(F.broadcast(cells), F.col("filter_place") == F.col("filter_cell"), "left")
