@@ -8,11 +8,15 @@ still has to be counted: the filter saves work and decides nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 27
+RANGE_BITS = 22
 CELL_BITS = 18
 MAY_BE_IN = "coalesce(filter_bits & filter_bit, 0) <> 0"
 
@@ -36,6 +40,54 @@ class FrequentKeys:
         return out
 
 
+class SharedKeys(FrequentKeys):
+    """The same filter for keys listed at least twice, without a row for every key.
+
+    A task sorts its keys by 1,024 ranges and packs the first 32 bits of each into three bytes beside the range. The
+    task that owns a range keeps one bit for what it has seen and one for what it has seen again, so its
+    memory does not depend on the number of keys.
+    """
+
+    def __init__(self, keys: DataFrame):
+        """``keys`` has ``packed``, some keys as 64-bit numbers in a row."""
+        packed = keys.mapInArrow(_pack_ranges, "range int, slots binary").repartition("range").sortWithinPartitions("range")
+        cells = packed.mapInArrow(_seen_twice, "cell long, bits long").toArrow()
+        self.cells = cells.column("cell").to_numpy()
+        self.bits = cells.column("bits").to_numpy().view(np.uint64)
+
+
+def _pack_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data = b"".join(value.as_py() for value in batch.column("packed"))
+        slots = np.sort((np.frombuffer(data, dtype=np.uint64) >> np.uint64(32)).astype("<u4"))
+        ranges, first = np.unique(slots >> RANGE_BITS, return_index=True)
+        low = slots.view(np.uint8).reshape(-1, 4)[:, :3]  # the third byte's top bits repeat the range
+        parts = [part.tobytes() for part in np.split(low, first[1:])] if len(slots) else []
+        yield pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), pa.array(parts, pa.binary())], ["range", "slots"])
+
+
+def _seen_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cells() -> pa.RecordBatch:
+        bits = np.packbits(twice.reshape(-1, 1 << (32 - BITS)).any(axis=1), bitorder="little").view(np.int64)
+        filled = np.flatnonzero(bits)
+        return pa.RecordBatch.from_arrays([pa.array(filled + current * len(bits)), pa.array(bits[filled])], ["cell", "bits"])
+
+    current, once, twice = None, None, None
+    for batch in batches:
+        for number, part in zip(batch.column("range").to_pylist(), batch.column("slots")):
+            if number != current:
+                if current is not None:
+                    yield cells()
+                current, once, twice = number, np.zeros(1 << RANGE_BITS, dtype=bool), np.zeros(1 << RANGE_BITS, dtype=bool)
+            low = np.frombuffer(part.as_py(), dtype=np.uint8).reshape(-1, 3).astype(np.int64)
+            slots = (low[:, 0] | low[:, 1] << 8 | low[:, 2] << 16) & ((1 << RANGE_BITS) - 1)
+            twice[slots[1:][slots[1:] == slots[:-1]]] = True
+            twice[slots[once[slots]]] = True
+            once[slots] = True
+    if current is not None:
+        yield cells()
+
+
 def may_be_frequent(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each key whether it passes the filter."""
     slots = keys >> np.uint64(64 - BITS)

@@ -40,13 +40,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.components import connected_components
-from pulseframe.llm.frequent import FrequentKeys, may_be_frequent, with_ids, without_ids
+from pulseframe.llm.frequent import FrequentKeys, SharedKeys, may_be_frequent, with_ids, without_ids
 from pulseframe.llm.shared import Intermediates, read_table
 from pulseframe.llm.words import Words, chunks, grams, mix
 
 PART = 63  # the low six bits of a key: the size of the subset it stands for, or this for a part
 LEVEL_RATIO = 1.3
 SLICE_PAIRS = 1000
+PACKED_TEXT_BYTES = 4 << 20
 SKETCH = [f"sketch_{i}" for i in range(4)]
 
 
@@ -157,28 +158,39 @@ def describe_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(describe, schema)
 
 
-def list_keys(documents: DataFrame, size: int, plan: Plan, shared: FrequentKeys | None = None) -> DataFrame:
-    """One row per key that a set is listed under, with the set's document ``v`` and size ``n``.
+def keys_of(elements: np.ndarray, plan: Plan) -> np.ndarray:
+    """All keys that a set is listed under."""
+    keys, n = [elements[:0]], len(elements)
+    if n:
+        keys += subset_keys(elements, plan) if n <= plan.largest_small else []
+        keys += part_keys(elements, plan) if n >= plan.levels[0] else []
+    return np.concatenate(keys)
+
+
+def pack_keys(documents: DataFrame, size: int, plan: Plan) -> DataFrame:
+    """The keys of some sets at a time, as ``packed`` bytes."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in chunks(batch, most_bytes=PACKED_TEXT_BYTES):
+                words = Words(texts, lower=True)
+                lists = [keys_of(shingles(words.of(i), size), plan) for i in range(len(texts))]
+                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(lists).tobytes()], pa.binary())], ["packed"])
+
+    return documents.select("text").mapInArrow(packed, "packed binary")
 
-    With ``shared``, only keys that it lets pass.
-    """
 
-    def keys_of(elements: np.ndarray) -> np.ndarray:
-        keys, n = [elements[:0]], len(elements)
-        if n:
-            keys += subset_keys(elements, plan) if n <= plan.largest_small else []
-            keys += part_keys(elements, plan) if n >= plan.levels[0] else []
-        return np.concatenate(keys)
+def list_keys(documents: DataFrame, size: int, plan: Plan, shared: FrequentKeys) -> DataFrame:
+    """One row per key that a set is listed under and that ``shared`` lets pass, with the set's document ``v`` and size ``n``."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.table() if shared else None
+        table = shared.table()
         for batch in batches:
             for first, texts in chunks(batch):
                 words = Words(texts, lower=True)
                 sets = [shingles(words.of(i), size) for i in range(len(texts))]
-                lists = [keys_of(elements) for elements in sets]
-                if shared:
-                    lists = [keys[may_be_frequent(table, keys)] for keys in lists]
+                lists = [keys_of(elements, plan) for elements in sets]
+                lists = [keys[may_be_frequent(table, keys)] for keys in lists]
                 each = pa.array(np.repeat(np.arange(len(texts)), [len(keys) for keys in lists]))
                 ids = batch.column("doc_id").slice(first, len(texts)).take(each)
                 sizes = pa.array([len(elements) for elements in sets], pa.int64()).take(each)
@@ -237,7 +249,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     copies = linkable.join(same.select(F.col("holder").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
     copies = tables.table(copies.distinct(), "copies")
     holders = without_ids(documents.where("doc_id IS NOT NULL"), copies)
-    shared = FrequentKeys(list_keys(holders, size, plan).select("key", F.lit(1).alias("n")), 2)
+    shared = SharedKeys(pack_keys(holders, size, plan))
     listed = tables.table(list_keys(holders, size, plan, shared), "listed")
     met = listed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = tables.table(listed.join(met, "key"), "met")
