@@ -1,13 +1,15 @@
-"""Jobs that land export files: the raw records table, its columns and what was rejected."""
+"""Jobs that land export files: raw records, workouts, profiles, their columns and what was rejected."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseframe.sources import exports
 from pulseframe.sources.tables import RAW_TABLE, read_table, write_table
 
 QUARANTINE_TABLE = "rejected_record_tags"
+FILE_REPORT_TABLE = "export_file_report"
 
 
 def parsed_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,8 +19,11 @@ def parsed_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_export_files(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Parses every export file, zipped or plain, and publishes the raw records table: one row
-    per Record, every attribute as text."""
-    raw = exports.raw_records(parsed_exports(spark, tables_dir))
+    per Record, every attribute as text. The numbers of landed and rejected records of each file are
+    published beside it."""
+    parsed = parsed_exports(spark, tables_dir)
+    write_table(exports.corrupt_records(parsed), FILE_REPORT_TABLE, root=warehouse, comment="records landed and rejected per export file")
+    raw = exports.raw_records(parsed)
     return write_table(raw, RAW_TABLE, root=warehouse, comment="raw health records, one row per Record")
 
 
@@ -35,3 +40,17 @@ def corrupt_record_report(spark: SparkSession, tables_dir: str, warehouse: str |
 def discover_raw_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every attribute name on Record elements, with how many records and files carry it."""
     return exports.discover_attributes(parsed_exports(spark, tables_dir))
+
+
+def ingest_workouts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publishes ``workouts``: one row per exported workout, every attribute as text."""
+    found = exports.workouts(parsed_exports(spark, tables_dir))
+    return write_table(found, "workouts", root=warehouse, comment="exported workouts, one row per Workout")
+
+
+def ingest_export_profiles(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publishes ``export_profiles``: per export file its date, locale and the person's characteristics."""
+    files = read_table(spark, tables_dir, "export_files")
+    arrived = files.select("path", F.col("modificationTime").cast("timestamp_ntz"), exports.subject_of_path().alias("subject_id"))
+    profiles = arrived.join(exports.export_profiles(exports.parse_exports(files)), "path")
+    return write_table(profiles, "export_profiles", root=warehouse, comment="header of each export file")

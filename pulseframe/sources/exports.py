@@ -1,26 +1,30 @@
-"""Reading health-data export files (zipped or plain XML) into raw record rows.
-
-Each file is one unit of work: ``mapInPandas`` parses the files of a partition one by one and
-streams their rows out in batches, so many files are parsed in parallel across the cluster
-and memory per task is bounded by the largest single file. The parse is stored once
-(checkpointed to the session's checkpoint folder) and the raw records, the attribute list,
-the per-file corruption counts and the quarantine of rejected tags are all read from it.
-
-Only ``Record`` elements give rows, at any depth (inside ``Correlation`` too); each row holds
-that element's own attributes with entities decoded. A ``Record`` tag that repeats an
-attribute name or is cut off by the end of the file is rejected and counted, not guessed at.
-The inline DTD is skipped unread: scanning starts at the ``HealthData`` root tag.
+"""Reading health-data export files (zipped or plain XML) into rows, one per XML element.
+
+A file is cut into slices of a few megabytes, and the slices of all files are parsed in parallel, so
+one large export keeps many tasks busy. An archive is inflated piece by piece on the way, and its text
+is never held whole. Every slice begins at a tag and outside of comments and CDATA sections. As ``<``
+cannot stand inside a well-formed tag, each tag lies in one slice, and the rows are the same for any
+slice size. Memory per task is bounded by the file as stored, a slice and the longest comment.
+
+The parse is stored once below the warehouse folder. The raw records, workouts, profiles, attribute list,
+per-file counts and the quarantine of rejected tags are all read from it.
+
+Elements give rows at any depth (records inside ``Correlation`` too), each with its own attributes and
+with entities decoded. A tag that repeats an attribute name, is interrupted by another tag or is cut off
+by the end of the file is rejected and counted, not guessed at. The inline DTD is skipped unread:
+scanning starts at the ``HealthData`` root tag.
 """
 
 from __future__ import annotations
 
+import functools
 import io
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,31 +49,45 @@ RAW_ATTRIBUTE_ORDER = (
     "device",
     "note",
 )
+WORKOUT_ATTRIBUTES = ("workoutActivityType", "duration", "startDate", "endDate")
+
+# Manifest columns and the attribute of the ``Me`` element that holds each.
+CHARACTERISTICS = {
+    "date_of_birth": "HKCharacteristicTypeIdentifierDateOfBirth",
+    "biological_sex": "HKCharacteristicTypeIdentifierBiologicalSex",
+    "blood_type": "HKCharacteristicTypeIdentifierBloodType",
+    "skin_type": "HKCharacteristicTypeIdentifierFitzpatrickSkinType",
+    "cardio_medications": "HKCharacteristicTypeIdentifierCardioFitnessMedicationsUse",
+}
 
-RECORD_TAG = "Record"
 ROOT_TAG = "HealthData"
-BATCH_ROWS = 20000
-BYTES_PER_TASK = 8 << 20
+RECORD_TAG = "Record"
+WORKOUT_TAG = "Workout"
+PARSED_TAGS = (ROOT_TAG, "ExportDate", "Me", RECORD_TAG, WORKOUT_TAG)
+SLICE_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
+SLICE_SCHEMA = "path string, start long, last boolean, text binary"
 PARSE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("kind", T.StringType()),
+        T.StructField("element", T.StringType()),
         T.StructField("names", T.ArrayType(T.StringType())),
         T.StructField("values", T.ArrayType(T.StringType())),
         T.StructField("reason", T.StringType()),
         T.StructField("tag_offset", T.LongType()),
         T.StructField("tag_text", T.StringType()),
-        T.StructField("records", T.LongType()),
-        T.StructField("corrupt", T.LongType()),
-        T.StructField("truncated", T.BooleanType()),
+        T.StructField("closed", T.BooleanType()),
     ]
 )
 
-_ROOT_START = re.compile(r"<" + ROOT_TAG + r"[\s/>]")
-_NAME = re.compile(r"[^\s/>=<]+")
-_ATTR = re.compile(r"\s+([^\s=/>]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)')")
-_TAG_END = re.compile(r"\s*(/?)>")
+_ROOT_START = re.compile(rb"<HealthData[\s/>]")
+_HIDING = re.compile(rb"<!--|<!\[CDATA\[")
+_HIDDEN_UNTIL = {b"<!--": b"-->", b"<![CDATA[": b"]]>"}
+_LONGEST_OPENING = 9
+_ATTRIBUTE = r"([^\s=/><]+)\s*=\s*(?:\"([^\"<]*)\"|'([^'<]*)')"
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
 _ENTITY = re.compile(r"&(#x[0-9A-Fa-f]+|#[0-9]+|lt|gt|amp|quot|apos);")
 _NAMED = {"lt": "<", "gt": ">", "amp": "&", "quot": '"', "apos": "'"}
 _WHITESPACE = re.compile(r"\r\n|[\r\n\t]")
@@ -88,6 +106,8 @@ def attribute_value(raw: str) -> str:
     """An attribute value as an XML reader reports it: literal tabs and line ends become
     spaces, then character and entity references are decoded. Two references to the halves of a
     surrogate pair give one character. A reference to no character raises ValueError."""
+    if "&" not in raw and raw.isprintable():
+        return raw
     try:
         text = _ENTITY.sub(_decode_entity, _WHITESPACE.sub(" ", raw))
         return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16")
@@ -95,122 +115,128 @@ def attribute_value(raw: str) -> str:
         raise ValueError(str(error)) from error
 
 
-def export_text(path: str, content: bytes) -> str:
-    """The XML text of one export file: the archive's export member, or the file itself."""
+def export_chunks(path: str, content: bytes) -> Iterator[bytes]:
+    """The XML of one export file, a piece at a time: the archive's export member, or the file itself."""
     if content[:4] == b"PK\x03\x04" or path.lower().endswith(".zip"):
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             if EXPORT_MEMBER not in archive.namelist():
                 raise ValueError(f"export archive {path} has no member {EXPORT_MEMBER}")
-            content = archive.read(EXPORT_MEMBER)
-    return content.decode("utf-8", errors="replace")
-
-
-def scan_records(text: str) -> Iterator[tuple]:
-    """Yields ``("record", names, values)`` per well-formed Record tag,
-    ``("rejected", reason, offset, tag_text)`` per rejected one and finally
-    ``("end", closed)`` telling whether the closing root tag was reached."""
-    root = _ROOT_START.search(text)
-    if root is None:
-        yield ("end", False)
-        return
-    pos = root.start()
-    n = len(text)
-    closed = False
+            with archive.open(EXPORT_MEMBER) as member:
+                while chunk := member.read(CHUNK_BYTES):
+                    yield chunk
+    else:
+        for start in range(0, len(content), CHUNK_BYTES):
+            yield content[start : start + CHUNK_BYTES]
+
+
+def _next_border(text: bytes, outside: int, least: int) -> tuple[int | None, int]:
+    """The first tag from ``least`` on that no comment or CDATA section hides, if it is known yet.
+
+    ``outside`` is a place outside of them; the second result is a later one to go on from.
+    """
     while True:
-        i = text.find("<", pos)
-        if i < 0:
-            break
-        if text.startswith("<!--", i):
-            j = text.find("-->", i + 4)
-            if j < 0:
-                break
-            pos = j + 3
-            continue
-        if text.startswith("<![CDATA[", i):
-            j = text.find("]]>", i + 9)
-            if j < 0:
-                break
-            pos = j + 3
-            continue
-        if text.startswith("<?", i) or text.startswith("<!", i):
-            j = text.find(">", i + 2)
-            if j < 0:
+        border = text.find(b"<", max(outside, least))
+        opening = _HIDING.search(text, outside, len(text) if border < 0 else border)
+        if opening is None:
+            if 0 <= border <= len(text) - _LONGEST_OPENING:
+                return border, outside
+            return None, border if border >= 0 else max(outside, len(text) - _LONGEST_OPENING)
+        closing = text.find(_HIDDEN_UNTIL[opening.group()], opening.end())
+        if closing < 0:
+            return None, opening.start()
+        outside = closing + 3
+
+
+def cut_text(chunks: Iterable[bytes], size: int = SLICE_BYTES) -> Iterator[tuple[int, bool, bytes]]:
+    """Slices of an export's XML from its root tag on, as (first byte, whether it is the last, text)."""
+    held, start, outside, found_root = b"", 0, 0, False
+    for chunk in chunks:
+        held += chunk
+        if not found_root:
+            root = _ROOT_START.search(held)
+            found_root = root is not None
+            skipped = root.start() if found_root else max(0, len(held) - len(ROOT_TAG) - 1)
+            held, start = held[skipped:], start + skipped
+        while found_root:
+            border, outside = _next_border(held, outside, size)
+            if border is None:
                 break
-            pos = j + 1
-            continue
-        if text.startswith("</", i):
-            j = text.find(">", i + 2)
-            if j < 0:
-                break
-            if text[i + 2 : j].strip() == ROOT_TAG:
-                closed = True
-            pos = j + 1
-            continue
-        m = _NAME.match(text, i + 1)
-        if m is None:
-            pos = i + 1
-            continue
-        name = m.group()
-        k = m.end()
-        names: list[str] = []
-        values: list[str] = []
-        while True:
-            a = _ATTR.match(text, k)
-            if a is None:
-                break
-            names.append(a.group(1))
-            raw = a.group(2) if a.group(2) is not None else a.group(3)
-            values.append(raw)
-            k = a.end()
-        end = _TAG_END.match(text, k)
-        if end is None:
-            j = text.find(">", k)
-            cut_off = j < 0
-            if name == RECORD_TAG:
-                reason = "cut off by end of file" if cut_off else "malformed tag"
-                yield ("rejected", reason, i, text[i : n if cut_off else j + 1])
-            if cut_off:
-                break
-            pos = j + 1
+            yield start, False, held[:border]
+            held, start, outside = held[border:], start + border, 0
+    yield start, True, held if found_root else b""
+
+
+@functools.cache
+def _markup(elements: tuple[str, ...]) -> re.Pattern:
+    """Comments, CDATA sections, the closing root tag, and start tags of the elements as far as they are well formed."""
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
+        rf"|</\s*(?P<closed>{ROOT_TAG})\s*>"
+        rf"|<(?P<element>{'|'.join(elements)})(?=[\s/><]|\Z)(?P<attributes>(?:\s+{_ATTRIBUTE})*)(?P<end>\s*/?>)?",
+        re.DOTALL,
+    )
+
+
+def scan_tags(text: str, elements: tuple[str, ...] = (RECORD_TAG,), last: bool = True) -> Iterator[tuple]:
+    """The start tags of some elements in one slice of XML.
+
+    Yields ``("tag", element, names, values)`` per well-formed one, ``("rejected", element, reason, offset,
+    tag_text)`` per other one, and finally ``("end", closed)`` telling whether the closing root tag was found.
+    """
+    closed = False
+    for found in _markup(elements).finditer(text):
+        element, start = found["element"], found.start()
+        if element is None:
+            closed = closed or found["closed"] is not None
             continue
-        pos = end.end()
-        if name != RECORD_TAG:
+        if found["end"] is None:
+            following = text.find("<", found.end())
+            upto = len(text) if following < 0 else following
+            end = text.find(">", found.end(), upto)
+            cut_off = last and end < 0 and following < 0
+            reason = "cut off by end of file" if cut_off else "malformed tag"
+            yield "rejected", element, reason, start, text[start : upto if end < 0 else end + 1]
             continue
+        pairs = _ATTRIBUTES.findall(found["attributes"])
+        names = [name for name, _, _ in pairs]
         if len(set(names)) != len(names):
-            yield ("rejected", "repeated attribute", i, text[i:pos])
+            yield "rejected", element, "repeated attribute", start, found.group()
             continue
         try:
-            record = ("record", names, [attribute_value(v) for v in values])
+            values = [attribute_value(double or single) for _, double, single in pairs]
         except ValueError:
-            record = ("rejected", "invalid character reference", i, text[i:pos])
-        yield record
-    yield ("end", closed)
-
-
-def _parse_file(path: str, content: bytes) -> Iterator[pd.DataFrame]:
-    rows: list[tuple] = []
-    records = corrupt = 0
-    truncated = True
-    for item in scan_records(export_text(path, content)):
-        if item[0] == "record":
-            records += 1
-            rows.append((path, "record", item[1], item[2], None, None, None, None, None, None))
-        elif item[0] == "rejected":
-            corrupt += 1
-            rows.append((path, "rejected", None, None, item[1], item[2], item[3], None, None, None))
-        else:
-            truncated = not item[1]
-        if len(rows) >= BATCH_ROWS:
-            yield pd.DataFrame(rows, columns=PARSE_SCHEMA.fieldNames())
-            rows = []
-    rows.append((path, "file", None, None, None, None, None, records, corrupt, truncated))
-    yield pd.DataFrame(rows, columns=PARSE_SCHEMA.fieldNames())
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            yield "rejected", element, "invalid character reference", start, found.group()
+            continue
+        yield "tag", element, names, values
+    yield "end", closed
+
+
+def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            path = path.as_py()
+            for start, last, text in cut_text(export_chunks(path, content.as_py())):
+                columns = [pa.array([path]), pa.array([start]), pa.array([last]), pa.array([text], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["path", "start", "last", "text"])
+
+
+def _parse_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = PARSE_SCHEMA.fieldNames()
+    strings = pa.list_(pa.string())
+    types = [pa.string(), pa.string(), pa.string(), strings, strings, pa.string(), pa.int64(), pa.string(), pa.bool_()]
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            yield from _parse_file(path, content)
+        for path, start, last, data in zip(*(batch.column(c) for c in ("path", "start", "last", "text"))):
+            path, text, rows = path.as_py(), data.as_py().decode("utf-8", errors="replace"), []
+            for kind, *found in scan_tags(text, PARSED_TAGS, last.as_py()):
+                if kind == "tag":
+                    rows.append((path, kind, *found, None, None, None, None))
+                elif kind == "rejected":
+                    element, reason, at, tag = found
+                    offset = start.as_py() + len(text[:at].encode())
+                    rows.append((path, kind, element, None, None, reason, offset, tag, None))
+                else:
+                    rows.append((path, kind, None, None, None, None, None, None, found[0]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
 def read_export_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -218,21 +244,26 @@ def read_export_files(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern)
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
-    """The stored parse of export files: record rows (attribute names and values), rejected
-    tags and one summary row per file.
+def parse_rows(files: DataFrame) -> DataFrame:
+    """The parse of export files: a row per element, per rejected tag and per slice.
 
-    Files are spread over tasks by path before parsing, with as many tasks as their total size asks
-    for. The result is written as Parquet below the warehouse folder, so each file is parsed once
-    however many outputs read it, and a lost executor costs no second parse.
+    Slices are spread over all tasks, whichever file they come from.
     """
-    spark = files.sparkSession
     # Ship the parser with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    size = files.agg(F.sum(F.length("content"))).first()[0] or 0
-    spread = files.select("path", "content").repartition(1 + size // BYTES_PER_TASK, "path")
+    slices = files.select("path", "content").repartition("path").mapInArrow(_cut_files, SLICE_SCHEMA)
+    return slices.repartition("path", "start").mapInArrow(_parse_slices, PARSE_SCHEMA)
+
+
+def parse_exports(files: DataFrame) -> DataFrame:
+    """The stored parse of export files.
+
+    It is written as Parquet below the warehouse folder, so each file is parsed once however many
+    outputs read it, and a lost executor costs no second parse.
+    """
+    spark = files.sparkSession
     stored = new_version_path(default_warehouse(spark), "parsed_exports")
-    spread.mapInPandas(_parse_batches, PARSE_SCHEMA).write.parquet(stored)
+    parse_rows(files).write.parquet(stored)
     return spark.read.schema(PARSE_SCHEMA).parquet(stored)
 
 
@@ -241,39 +272,77 @@ def subject_of_path(path: str = "path") -> F.Column:
     return F.regexp_extract(F.col(path), r"subject=(\d+)", 1).try_cast("bigint")
 
 
-def record_attributes(parsed: DataFrame) -> DataFrame:
-    """Record rows with their attributes as a map."""
-    return parsed.where(F.col("kind") == "record").select(
-        "path", F.map_from_arrays("names", "values").alias("attrs"), "names"
-    )
+def tags_of(parsed: DataFrame, element: str) -> DataFrame:
+    """The well-formed tags of one element."""
+    return parsed.where((F.col("kind") == "tag") & (F.col("element") == element))
 
 
-def discover_attributes(parsed: DataFrame) -> DataFrame:
-    """Each attribute name on Record elements, with the records and files carrying it."""
-    names = parsed.where(F.col("kind") == "record").select("path", F.explode("names").alias("attribute"))
+def discover_attributes(parsed: DataFrame, element: str = RECORD_TAG) -> DataFrame:
+    """Each attribute name on an element, with the records and files carrying it."""
+    names = tags_of(parsed, element).select("path", F.explode("names").alias("attribute"))
     return names.groupBy("attribute").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("path").alias("files")
     )
 
 
-def ordered_attributes(found: list[str]) -> list[str]:
-    """Raw columns: the usual attributes in their usual order, then the rest alphabetically."""
-    known = [a for a in RAW_ATTRIBUTE_ORDER if a in found]
-    return known + sorted(a for a in found if a not in RAW_ATTRIBUTE_ORDER)
-
+def attribute_columns(found: Iterable[str], usual: Sequence[str] = RAW_ATTRIBUTE_ORDER) -> dict[str, str]:
+    """The column of each attribute: the usual ones in their order, then the rest alphabetically.
 
-def raw_records(parsed: DataFrame) -> DataFrame:
-    """One row per Record: subject_id, path and one text column per attribute name found.
-
-    The attribute names are a short list gathered by a distributed aggregation; only that
-    list reaches the driver.
+    Column names ignore case. An attribute whose name is taken, by ``subject_id``, ``path``, a usual
+    attribute or one before it, gets the first free number behind its name, such as ``Value_2``.
     """
-    names = [r[0] for r in discover_attributes(parsed).select("attribute").collect()]
-    recs = record_attributes(parsed)
-    return recs.select(
+    found = set(found)
+    taken = {"subject_id", "path", *(name.lower() for name in usual)}
+    columns = {name: name for name in usual if name in found}
+    for name in sorted(found - set(usual)):
+        column, number = name, 1
+        while column.lower() in taken:
+            number += 1
+            column = f"{name}_{number}"
+        taken.add(column.lower())
+        columns[name] = column
+    return columns
+
+
+def element_rows(parsed: DataFrame, element: str, usual: Sequence[str], always: Sequence[str] = ()) -> DataFrame:
+    """One row per tag of an element: subject_id, path and one text column per attribute name found.
+
+    Attributes in ``always`` have a column even if no tag carries them. The attribute names are a short list
+    gathered by a distributed aggregation; only that list reaches the driver.
+    """
+    found = [r[0] for r in discover_attributes(parsed, element).select("attribute").collect()]
+    attributes = F.map_from_arrays("names", "values")
+    columns = attribute_columns([*found, *always], usual)
+    return tags_of(parsed, element).select("path", attributes.alias("attributes")).select(
         subject_of_path().alias("subject_id"),
         "path",
-        *[F.col("attrs")[a].alias(a) for a in ordered_attributes(names)],
+        *[F.col("attributes")[name].alias(column) for name, column in columns.items()],
+    )
+
+
+def raw_records(parsed: DataFrame) -> DataFrame:
+    """One row per Record with every attribute as text."""
+    return element_rows(parsed, RECORD_TAG, RAW_ATTRIBUTE_ORDER)
+
+
+def workouts(parsed: DataFrame) -> DataFrame:
+    """One row per Workout with every attribute as text."""
+    return element_rows(parsed, WORKOUT_TAG, WORKOUT_ATTRIBUTES, WORKOUT_ATTRIBUTES)
+
+
+def export_profiles(parsed: DataFrame) -> DataFrame:
+    """Per file: the export's date and locale and the person's characteristics, all as text."""
+    attributes = F.map_from_arrays("names", "values")
+
+    def carried(element: str, attribute: str) -> F.Column:
+        is_tag = (F.col("kind") == "tag") & (F.col("element") == element)
+        return F.max(F.when(is_tag, attributes[attribute]))
+
+    heads = parsed.where("kind = 'end' OR (kind = 'tag' AND element NOT IN ('Record', 'Workout'))")
+    return heads.groupBy("path").agg(
+        carried("ExportDate", "value").alias("export_date"),
+        carried(ROOT_TAG, "locale").alias("locale"),
+        *(carried("Me", attribute).alias(column) for column, attribute in CHARACTERISTICS.items()),
     )
 
 
@@ -284,11 +353,16 @@ def with_usual_columns(raw: DataFrame) -> DataFrame:
 
 def corrupt_records(parsed: DataFrame) -> DataFrame:
     """Per file: records landed, Record tags rejected and whether the text was truncated."""
-    return parsed.where(F.col("kind") == "file").select("path", "records", "corrupt", "truncated")
+    is_record = F.col("element") == RECORD_TAG
+    return parsed.groupBy("path").agg(
+        F.count_if((F.col("kind") == "tag") & is_record).alias("records"),
+        F.count_if((F.col("kind") == "rejected") & is_record).alias("corrupt"),
+        (~F.bool_or(F.coalesce("closed", F.lit(False)))).alias("truncated"),
+    )
 
 
 def rejected_tags(parsed: DataFrame) -> DataFrame:
-    """The quarantine: each rejected Record tag with its file, offset, reason and text."""
-    return parsed.where(F.col("kind") == "rejected").select(
+    """The quarantine: each rejected Record tag with its file, byte offset, reason and text."""
+    return parsed.where((F.col("kind") == "rejected") & (F.col("element") == RECORD_TAG)).select(
         "path", F.col("tag_offset").alias("offset"), "reason", F.col("tag_text").alias("tag")
     )

@@ -9,6 +9,7 @@ import xml.etree.ElementTree as ET
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulseframe.sources import exports
 from pulseframe.sources.tables import read_table
@@ -127,7 +128,7 @@ def test_real_files_match_an_xml_parser(spark, request, scale):
     for r in files.select("path", "content").collect():
         if r["path"] in truncated:
             continue
-        text = exports.export_text(r["path"], bytes(r["content"]))
+        text = b"".join(exports.export_chunks(r["path"], bytes(r["content"]))).decode()
         # The XML parser refuses the whole file over one bad tag; it reads the rest of it.
         for tag in rejected.get(r["path"], []):
             text = text.replace(tag, "", 1)
@@ -142,6 +143,73 @@ def test_real_files_match_an_xml_parser(spark, request, scale):
     assert all(r["subject_id"] == int(os.path.normpath(r["path"]).split("subject=")[1].split("/")[0]) for r in raw)
 
 
+# Made-up export with comments, sections and broken tags that slices may cut through.
+TRICKY = """<?xml?><!DOCTYPE HealthData [ <!-- open <x> ]><HealthData locale="x">
+<Record a="1>" b='2'/><!-- <Record/> --><![CDATA[<Record/> ]]><Record c="\u00e9" c="2"><M/></Record><Record x="1"
+<Record y="2"/><Workout q="&lt;"/><!--><Record/>--></HealthData><Record z='""".encode()
+
+
+def _tags(size: int, chunk: int) -> list[tuple]:
+    found = []
+    for start, last, text in exports.cut_text((TRICKY[i : i + chunk] for i in range(0, len(TRICKY), chunk)), size):
+        for kind, *rest in exports.scan_tags(text.decode(), exports.PARSED_TAGS, last):
+            if kind == "rejected":
+                rest[2] = start + len(text.decode()[: rest[2]].encode())
+            found += [(kind, *rest)] if kind != "end" or rest[0] else []
+    return sorted(found, key=repr)
+
+
+def test_slices_of_any_size_give_the_same_rows():
+    whole = _tags(10**6, 10**6)
+    assert [(kind, rest[0]) for kind, *rest in whole].count(("tag", "Record")) == 2
+    assert sum(kind == "rejected" for kind, *_ in whole) == 3
+    for size in range(1, 330, 7):
+        for chunk in (1, 3, 10, 50, 1000):
+            assert _tags(size, chunk) == whole, (size, chunk)
+
+
+def test_long_exports_are_never_held_whole():
+    tag = b'<Record type="A" value="1"/>' * 1000
+    chunks = (b"<HealthData>" if i == 0 else tag for i in range(2000))
+    slices = [len(text) for _, _, text in exports.cut_text(chunks, 1 << 20)]
+    assert sum(slices) > 55_000_000 and max(slices) < (1 << 20) + len(tag)
+
+
+def test_one_large_file_is_parsed_by_many_tasks(spark, monkeypatch):
+    body = "".join(f'<Record type="A" value="{i}" note="{i * 7919}"/>' for i in range(20_000))
+    files = _files(spark, [("/in/subject=5/a/export.xml", f"<HealthData>{body}</HealthData>".encode())])
+    monkeypatch.setattr(exports.cut_text, "__defaults__", (1 << 14,))
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    usual = spark.conf.get(least)
+    try:
+        spark.conf.set(least, "1k")
+        rows = exports.parse_rows(files).withColumn("task", F.spark_partition_id())
+        values = [(r["task"], r["values"][1]) for r in exports.tags_of(rows, "Record").select("task", "values").collect()]
+    finally:
+        spark.conf.set(least, usual)
+    assert sorted(int(v) for _, v in values) == list(range(20_000))
+    assert len({task for task, _ in values}) > 3
+
+
+def test_attributes_whose_names_collide_get_their_own_columns(spark):
+    text = '<HealthData><Record value="1" Value="2" path="3" subject_id="4"/></HealthData>'
+    raw = exports.raw_records(exports.parse_exports(_files(spark, [("/in/subject=5/a/export.xml", text.encode())])))
+    assert raw.first().asDict() == {
+        "subject_id": 5, "path": "/in/subject=5/a/export.xml", "value": "1", "Value_2": "2", "path_2": "3", "subject_id_2": "4",
+    }
+
+
+def test_profiles_and_workouts(spark):
+    text = BODY.replace("</Correlation>", "</Correlation><Workout duration=' 5 '><WorkoutEvent duration='9'/></Workout>")
+    parsed = exports.parse_exports(_files(spark, [("/subject=3/export.xml", (DTD + text).encode()), ("/subject=4/export.xml", b"")]))
+    profiles = {r["path"]: r for r in exports.export_profiles(parsed).collect()}
+    first = profiles["/subject=3/export.xml"]
+    assert (first["export_date"], first["locale"]) == ("2024-01-01 00:00:00 -0500", "en_US")
+    assert (first["biological_sex"], first["blood_type"]) == ("HKBiologicalSexFemale", None)
+    assert set(profiles["/subject=4/export.xml"].asDict().values()) == {"/subject=4/export.xml", None}
+    assert [tuple(r) for r in exports.workouts(parsed).collect()] == [(3, "/subject=3/export.xml", None, " 5 ", None, None)]
+
+
 def test_refresh_rebuilds_every_table_and_reruns_identically(spark, sf001, scratch):
     from pulseframe.plans import refresh
 

@@ -52,9 +52,9 @@ def test_clusters_of_few_people(spark, people):
 def test_invalid_character_references_reject_one_tag(spark):
     # Made-up export: a surrogate pair is one character, the second reference names no character.
     text = '<HealthData><Record value="&#55357;&#56832;"/><Record value="&#99999999;"/><Record value="1"/></HealthData>'
-    found = list(exports.scan_records(text))
-    assert [item[0] for item in found] == ["record", "rejected", "record", "end"]
-    assert found[0][2] == ["\U0001f600"]
+    found = list(exports.scan_tags(text))
+    assert [item[0] for item in found] == ["tag", "rejected", "tag", "end"]
+    assert found[0][3] == ["\U0001f600"]
 
 
 def test_managed_tables_are_never_replaced(spark, scratch):
