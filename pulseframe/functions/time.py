@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 DEFAULT_ZONE = "America/New_York"
 
 # Wall-clock part, optional fraction, optional offset sign, hours and minutes.
-_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.\d+)?(?: ?([+-])(\d{2}):?(\d{2}))?$"
+_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?( ?[+-]\d{2}:?\d{2})?$"
 
 # Weekday abbreviations, Sunday first, as dayofweek numbers them (1 = Sunday).
 WEEKDAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
@@ -37,16 +37,11 @@ def utc_instant(text: Column | str) -> Column:
     the shift gives the same second as dropping them after it.
     """
     t = _col(text)
-    whole = F.regexp_extract(t, _DATE_PATTERN, 1)
-    sign = F.regexp_extract(t, _DATE_PATTERN, 3)
-    hours = F.regexp_extract(t, _DATE_PATTERN, 4)
-    minutes = F.regexp_extract(t, _DATE_PATTERN, 5)
-    local = F.when(whole != "", whole.try_cast("timestamp_ntz"))
-    offset_s = F.when(sign == "", F.lit(0)).otherwise(
-        F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (hours.cast("int") * 3600 + minutes.cast("int") * 60)
-    )
-    return local - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), offset_s)
+    local = F.when(t.rlike(_DATE_PATTERN), F.substring(t, 1, 19).try_cast("timestamp_ntz"))
+    offset = F.right(F.replace(t, F.lit(":")), F.lit(5))
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 4, 2).try_cast("int")
+    shift = F.when(offset.startswith("-"), -minutes).when(offset.startswith("+"), minutes).otherwise(0)
+    return local - F.make_dt_interval(F.lit(0), F.lit(0), shift)
 
 
 def local_timestamp(text: Column | str, zone: str = DEFAULT_ZONE) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseframe.operators import explore, records, stats
 from pulseframe.plans import common
 from pulseframe.plans.common import load_inputs
-from pulseframe.sources.tables import read_table, write_table
+from pulseframe.sources.tables import read_table, scan_table, table_comment, write_table
 
 
 def device_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,21 +43,19 @@ def latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.latest_profile(read_table(spark, tables_dir, "exports"))
 
 
-def profile_history(
-    spark: SparkSession,
-    tables_dir: str,
-    warehouse: str | None = None,
-    history: DataFrame | None = None,
-) -> DataFrame:
-    """Publishes ``profile_history``: the versioned profiles, merging the exports into
-    ``history`` when one is given (closing each person's open version when a new one starts)
-    and building it from all exports otherwise."""
+def profile_history(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publishes ``profile_history``, the versioned profiles.
+
+    The exports are merged into the published history if that came from the same folder: a person's open version
+    is closed when a new one starts. Otherwise the history is built from all exports.
+    """
+    name, comment = "profile_history", f"versioned person profiles of {tables_dir}"
     exports = read_table(spark, tables_dir, "exports")
-    if history is None:
-        out = records.profile_history(exports)
+    if spark.catalog.tableExists(name) and table_comment(spark, name) == comment:
+        out = records.merge_profile_history(scan_table(spark, name), exports)
     else:
-        out = records.merge_profile_history(history, exports)
-    return write_table(out, "profile_history", root=warehouse, comment="versioned person profiles")
+        out = records.profile_history(exports)
+    return write_table(out, name, root=warehouse, comment=comment)
 
 
 def wear_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

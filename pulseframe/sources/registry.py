@@ -10,6 +10,7 @@ written.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,8 +147,6 @@ def validate_registry(spark: SparkSession, decoded: DataFrame) -> list[MetricSpe
         name, source = r["table_name"], r["source_name"]
         if name is None or source is None:
             raise RegistryError(f"registry row without table or source name: {r.asDict()}")
-        if not _IDENTIFIER.match(name):
-            raise RegistryError(f"table name {name!r} is not a plain identifier")
         if source in seen_sources:
             raise RegistryError(f"source {source!r} is declared by {seen_sources[source]!r} and {name!r}")
         if name.lower() in seen_tables:
@@ -175,6 +174,13 @@ def validate_registry(spark: SparkSession, decoded: DataFrame) -> list[MetricSpe
     return specs
 
 
+def check_catalog_names(specs: Sequence[MetricSpec]) -> None:
+    """Fails if a table cannot be published under its name, since a catalog takes plain identifiers only."""
+    odd = [s.table_name for s in specs if not _IDENTIFIER.match(s.table_name)]
+    if odd:
+        raise RegistryError(f"table names {odd} are not plain identifiers and cannot be published")
+
+
 def load_registry(spark: SparkSession, registry: DataFrame) -> tuple[DataFrame, list[MetricSpec]]:
     """Decodes and validates the registry.
 
@@ -203,14 +209,6 @@ def find_tables_by_name(registry: DataFrame, text: str = "EnergyBurned") -> Data
     return registry.where(F.col("table_name").contains(text)).select("table_name")
 
 
-def lookup_metric_spec(specs: list[MetricSpec], source_name: str) -> MetricSpec:
-    """The registry row for a raw type; sources are unique once validated."""
-    for s in specs:
-        if s.source_name == source_name:
-            return s
-    raise RegistryError(f"no registry row selects {source_name!r}")
-
-
 def spec_for_table(specs: list[MetricSpec], table_name: str) -> MetricSpec:
     for s in specs:
         if s.table_name == table_name:
