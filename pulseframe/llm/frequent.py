@@ -68,7 +68,9 @@ def _pack_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _seen_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def cells() -> pa.RecordBatch:
-        bits = np.packbits(twice.reshape(-1, 1 << (32 - BITS)).any(axis=1), bitorder="little").view(np.int64)
+        marks = np.zeros(1 << (RANGE_BITS + BITS - 32), dtype=bool)
+        marks[np.flatnonzero(twice) >> (32 - BITS)] = True
+        bits = np.packbits(marks, bitorder="little").view(np.int64)
         filled = np.flatnonzero(bits)
         return pa.RecordBatch.from_arrays([pa.array(filled + current * len(bits)), pa.array(bits[filled])], ["cell", "bits"])
 

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from pulseframe.llm import collocations, fingerprints, whitening
-from pulseframe.llm.frequent import FrequentKeys, may_be_frequent
+from pulseframe.llm.frequent import FrequentKeys, SharedKeys, may_be_frequent
 
 SCHEMA = "doc_id long, text string, lang string, part int, n long, size int, follower string"
 LOWER = lambda text: re.sub("[A-Z]", lambda m: m.group().lower(), text)
@@ -65,6 +65,14 @@ def test_every_frequent_key_passes_the_filter(spark):
     assert passed[2::3].all() and passed.sum() <= 1010
 
 
+def test_every_key_listed_twice_passes_the_filter(spark):
+    keys = np.random.default_rng(6).integers(0, 2**64, 3000, dtype=np.uint64)
+    lists = [keys[:2000], keys[1000:], np.append(keys[-1:], keys[-1:]), keys[:0]]
+    packed = spark.createDataFrame([(part.tobytes(),) for part in lists], "packed binary")
+    passed = may_be_frequent(SharedKeys(packed).table(), keys)
+    assert passed[1000:2000].all() and passed[-1] and passed.sum() <= 1010
+
+
 def test_fingerprints_estimate_shared_shingles(spark, rows):
     found = {r.doc_id: r for r in fingerprints.compare_edits(spark.createDataFrame(rows, SCHEMA)).collect()}
     ordered = sorted(((i, text or "") for i, text, *_ in rows), reverse=True)
