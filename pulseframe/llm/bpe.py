@@ -3,7 +3,8 @@
 Each new word is first cut greedily into the longest vocabulary entries. A cut is what the merges
 would give exactly if no merge can ever cross a border between two neighbouring tokens, so all
 distinct neighbouring pairs of a batch are tested at once. Only words with a failing pair go through
-the merges, one merge at a time in each of them. Results per word are kept, as texts repeat most of their words.
+the merges, one merge at a time in each of them; long ones take theirs from a queue, so that a word of a million
+letters takes seconds. Results per word are kept, as texts repeat most of their words. Decoding starts from the ids.
 
 Texts are normalised and split as the vocabulary file says: NFC, white space, lower case, then
 contractions, runs of letters, single digits and runs of symbols. Texts with characters beyond
@@ -16,15 +17,19 @@ from __future__ import annotations
 import functools
 import gc
 import hashlib
+import heapq
 import json
 import os
 import re
 import unicodedata
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseframe.llm.shared import read_table
 
@@ -35,6 +40,7 @@ ID_BITS = 20
 UNMERGED = NEVER << ID_BITS
 KEPT_WORDS = 100_000
 ENCODED_TOGETHER = 256
+LONG_WORD = 500
 
 # The split pattern of the vocabulary file, written out for characters below U+0180.
 _LETTERS = "a-zªµºÀ-ÖØ-öø-ſ"
@@ -60,10 +66,9 @@ class WordEncoder:
         self.path = path
         model = self.definition["model"]
         self.ids: dict[str, int] = model["vocab"]
-        self.texts = {i: t for t, i in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in self.definition["added_tokens"]}
-        self.texts.update({i: t for t, i in self.special.items()})
-        self.names = {i: str(i) for i in self.texts}
+        self.texts = {str(i): t for t, i in (self.ids | self.special).items()}
+        self.names = {int(i): i for i in self.texts}
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.characters = byte_characters()
         self.merges = {}
@@ -72,13 +77,14 @@ class WordEncoder:
             self.merges[self.ids[left], self.ids[right]] = rank << ID_BITS | self.ids[left + right]
         self._prepare_pairs()
         self._prepare_proposals()
-        self.known: dict[str, tuple[int, str, str]] = {}
-        self.earlier: dict[str, tuple[int, str, str]] = {}
+        self.known: dict[str, tuple[int, str]] = {}
+        self.earlier: dict[str, tuple[int, str]] = {}
 
     def _prepare_proposals(self) -> None:
         """Entries that may stand inside and at the end of a word, and how long those with a given start are."""
         fit = {t: i for t, i in self.ids.items() if self.proposable[i]}
         self.last = {t.removesuffix(WORD_END): i for t, i in fit.items() if t.endswith(WORD_END) and t != WORD_END}
+        self.longest_last = max(map(len, self.last), default=0)
         self.inner = {t: i for t, i in fit.items() if not t.endswith(WORD_END)}
         self.reach: dict[str, int] = {}
         for text in self.inner:
@@ -161,12 +167,34 @@ class WordEncoder:
         symbols, ends = symbols[order].tolist(), np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
         return [symbols[start:end] for start, end in zip([0, *ends], ends)]
 
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """The same for one long word: its possible merges wait in a queue, by rank and place."""
+        join, end, gone = self.merges.get, len(symbols), -1
+        before, following = list(range(-1, end - 1)), list(range(1, end + 1))
+        queue = [(merge, at) for at, pair in enumerate(pairwise(symbols)) if (merge := join(pair)) is not None]
+        heapq.heapify(queue)
+        while queue:
+            merge, at = heapq.heappop(queue)
+            right = following[at]
+            if right == end or join((symbols[at], symbols[right])) != merge:
+                continue  # an earlier merge took one of the two
+            symbols[at], symbols[right] = merge & (1 << ID_BITS) - 1, gone
+            left, right = before[at], following[right]
+            following[at] = right
+            if right < end:
+                before[right] = at
+                if (merge := join((symbols[at], symbols[right]))) is not None:
+                    heapq.heappush(queue, (merge, at))
+            if left >= 0 and (merge := join((symbols[left], symbols[at]))) is not None:
+                heapq.heappush(queue, (merge, left))
+        return [s for s in symbols if s != gone]
+
     def _propose(self, word: str) -> list[int]:
         """Cuts a word, in vocabulary characters, into the longest entries from the left."""
         inner, last, reach = self.inner.get, self.last.get, self.reach.get
         out, at, end = [], 0, len(word)
         while at < end:
-            token = last(word[at:])
+            token = last(word[at:]) if end - at <= self.longest_last else None
             if token is not None:
                 out.append(token)
                 break
@@ -203,11 +231,15 @@ class WordEncoder:
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, which = np.unique(flat[inside] * self.size + flat[inside + 1], return_inverse=True)
         failing = np.unique(owner[inside[~self.independent(pairs // self.size, pairs % self.size)[which]]]).tolist()
-        for i, tokens in zip(failing, self._merge([self._symbols(spelled[i] + WORD_END) for i in failing])):
+        for i in failing:
+            if len(spelled[i]) > LONG_WORD:
+                proposals[i] = self._merge_long(self._symbols(spelled[i] + WORD_END))
+        short = [i for i in failing if len(spelled[i]) <= LONG_WORD]
+        for i, tokens in zip(short, self._merge([self._symbols(spelled[i] + WORD_END) for i in short])):
             proposals[i] = tokens
-        number, text = self.names.__getitem__, self.texts.__getitem__
+        number = self.names.__getitem__
         for name, tokens in zip(names, proposals):
-            self.known[name] = (len(tokens), " ".join(map(number, tokens)), " ".join(map(text, tokens)))
+            self.known[name] = (len(tokens), " ".join(map(number, tokens)))
 
     @functools.cached_property
     def library(self):
@@ -237,8 +269,12 @@ class WordEncoder:
             at = found.end()
         return out + self.words(text[at:])
 
-    def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
-        """Per text: number of tokens, their ids and their texts, both joined by spaces."""
+    def decode(self, ids: str) -> str:
+        """The text of ids that are joined by spaces. This vocabulary puts a space between any two tokens."""
+        return " ".join(map(self.texts.__getitem__, ids.split()))
+
+    def encode(self, texts: list[str]) -> list[tuple[int, str]]:
+        """Per text: number of tokens, and their ids joined by spaces."""
         collecting = gc.isenabled()
         gc.disable()  # the many small tuples form no cycles, and walking them takes a tenth of the time
         try:
@@ -247,7 +283,7 @@ class WordEncoder:
             if collecting:
                 gc.enable()
 
-    def _encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
+    def _encode(self, texts: list[str]) -> list[tuple[int, str]]:
         split = [self.split(t) for t in texts]
         if len(self.known) > KEPT_WORDS:  # words that still occur come back from the earlier half
             self.known, self.earlier = {}, self.known
@@ -259,12 +295,12 @@ class WordEncoder:
         marked = {w for w in new if w[0] == "\0" and w[1:] in self.special}
         if new:
             self.learn(new - marked)
-            self.known.update({w: (1, str(self.special[w[1:]]), w[1:]) for w in marked})
+            self.known.update({w: (1, str(self.special[w[1:]])) for w in marked})
         out = []
         for words, values in zip(split, found):
             values = [v or self.known[w] for w, v in zip(words, values)]
-            counts, ids, tokens = zip(*values) if values else ((), (), ())
-            out.append((sum(counts), " ".join(ids), " ".join(tokens)))
+            counts, ids = zip(*values) if values else ((), ())
+            out.append((sum(counts), " ".join(ids)))
         return out
 
 
@@ -274,6 +310,16 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def decode_ids(ids: Column | str, vocabulary: str) -> Column:
+    """The text of an array of token ids; null for a null array. Ids beyond the vocabulary are an error."""
+
+    @F.pandas_udf("string")
+    def decode(joined: pd.Series) -> pd.Series:
+        return joined.map(encoder(vocabulary).decode, na_action="ignore")
+
+    return decode(F.array_join(ids, " "))
+
+
 def encode_documents(documents: DataFrame, vocabulary: str, with_ids: bool = False) -> DataFrame:
     """Encodes and decodes every text.
 
@@ -293,7 +339,8 @@ def encode_documents(documents: DataFrame, vocabulary: str, with_ids: bool = Fal
             for start in range(0, batch.num_rows, ENCODED_TOGETHER):
                 part = batch.slice(start, ENCODED_TOGETHER)
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc_id, (n, ids, decoded) in zip(part.column("doc_id").to_pylist(), codec.encode(texts)):
+                for doc_id, (n, ids) in zip(part.column("doc_id").to_pylist(), codec.encode(texts)):
+                    decoded = codec.decode(ids)
                     row = (doc_id, n, digest(ids), digest(decoded))
                     rows.append((*row, list(map(int, ids.split())), decoded) if with_ids else row)
             types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string()]

@@ -1,13 +1,15 @@
 """Formatting tool calls of conversations: linking, ordering, validation and canonical JSON.
 
-Calls and results are joined by call id. A call may name another one in ``after`` whose result it uses.
+Calls and results of one conversation are joined by call id; other conversations may use the same ids. A
+call may name another one of its conversation in ``after`` whose result it uses.
 The order puts every call behind the one it uses, and otherwise keeps the order of turns: its keys are the
 latest turn along the chain of used calls and the length of that chain. Chains are followed by doubling
 steps, so one of n calls takes about log2(n) joins; no conversation is ever gathered in one task.
 
 Each row has a ``status``: ``ok``, ``no_result``, ``no_call`` (a result without a call), ``unknown_tool``,
-``invalid_arguments`` (no JSON, or against the tool's schema) or ``cycle``. A missing ``after`` counts as
-none. Null ids match nothing. If an id is repeated, each of its calls is linked with each of its results.
+``invalid_arguments`` or ``cycle``. Invalid are arguments that are no JSON, have numbers or halves of
+characters that JSON in UTF-8 can't hold, are nested too deeply to read, or break the tool's schema. All but the last
+are kept as the text they came as. A missing ``after`` counts as none. Null ids, also of conversations, match nothing. If an id is repeated, each of its calls is linked with each of its results.
 
 Turns that are neither a call nor a result are plain messages: rows of status ``message`` that stand at
 their own turn. A null role or text is null in the JSON; a null turn has no place in the order.
@@ -46,35 +48,40 @@ def fits(value, schema: dict) -> bool:
 
 
 def canonical(value) -> str:
-    """JSON with sorted names and no white space."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted names and no white space; a ValueError where UTF-8 JSON can't hold the value."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode()
+    return text
 
 
 def call_order(calls: DataFrame) -> DataFrame:
-    """Per ``call_id``: ``latest_turn`` and ``depth`` to order by, both null for calls in or behind a cycle."""
+    """Per conversation and call: ``latest_turn`` and ``depth`` to order by, null for calls in or behind a cycle."""
     tables = Intermediates(calls.sparkSession, "call-order")
-    known = calls.where("call_id IS NOT NULL").groupBy("call_id")
+    known = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy("conv_id", "call_id")
     known = known.agg(F.max("turn").alias("latest"), F.min("after").alias("after"))
-    used = known.select(F.col("call_id").alias("after"), F.lit(1).alias("exists"))
-    steps = known.join(used, "after", "left").selectExpr("call_id", "latest", "1 AS depth", "IF(exists = 1, after, NULL) AS next")
+    used = known.select("conv_id", F.col("call_id").alias("after"), F.lit(1).alias("exists"))
+    steps = known.join(used, ["conv_id", "after"], "left")
+    steps = steps.selectExpr("conv_id", "call_id", "latest", "1 AS depth", "IF(exists = 1, after, NULL) AS next")
     steps = tables.table(steps, "steps-0")
     n_open, turn, most = steps.where("next IS NOT NULL").count(), 0, steps.count().bit_length() + 1
     while n_open and turn < most:
         turn += 1
-        ahead = steps.select(F.col("call_id").alias("next"), *(F.col(c).alias(f"next_{c}") for c in ("latest", "depth", "next")))
+        ahead = steps.select("conv_id", F.col("call_id").alias("next"), *(F.col(c).alias(f"next_{c}") for c in ("latest", "depth", "next")))
         done = steps.where("next IS NULL")
-        moved = steps.where("next IS NOT NULL").join(ahead, "next")
-        moved = moved.selectExpr("call_id", "greatest(latest, next_latest) AS latest", "depth + next_depth AS depth", "next_next AS next")
+        moved = steps.where("next IS NOT NULL").join(ahead, ["conv_id", "next"])
+        latest, depth = "greatest(latest, next_latest) AS latest", "depth + next_depth AS depth"
+        moved = moved.selectExpr("conv_id", "call_id", latest, depth, "next_next AS next")
         steps = tables.table(done.union(moved), f"steps-{turn}")
         n_open = steps.where("next IS NOT NULL").count()
-    return steps.selectExpr("call_id", "IF(next IS NULL, latest, NULL) AS latest_turn", "IF(next IS NULL, depth, NULL) AS depth")
+    ordered = (f"IF(next IS NULL, {c}, NULL) AS {name}" for c, name in (("latest", "latest_turn"), ("depth", "depth")))
+    return steps.selectExpr("conv_id", "call_id", *ordered)
 
 
 def format_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per call, and per result without a call.
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON text) and ``after``;
-    ``results`` has ``call_id`` and ``content``; ``schemas`` has the JSON schema of each tool's arguments.
+    ``results`` has ``conv_id``, ``call_id`` and ``content``; ``schemas`` has the JSON schema of each tool's arguments.
     Order the rows of a conversation by ``latest_turn``, ``depth`` and ``call_id``.
     """
 
@@ -82,23 +89,27 @@ def format_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict])
     def write(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for row in rows.itertuples(index=False):
+            turn = {"call": {"id": row.call_id, "name": row.name, "arguments": row.arguments}, "result": row.content}
+            status, text = "invalid_arguments", canonical(turn)
             try:
-                arguments = json.loads(row.arguments or "")
-                status = "unknown_tool" if row.name not in schemas else "ok"
-                if status == "ok" and not fits(arguments, schemas[row.name]):
-                    status = "invalid_arguments"
-            except ValueError:
-                arguments, status = row.arguments, "invalid_arguments"
-            call = {"id": row.call_id, "name": row.name, "arguments": arguments}
-            out.append((status, canonical({"call": call, "result": row.content})))
+                arguments = turn["call"]["arguments"] = json.loads(row.arguments or "")
+                text = canonical(turn)
+                if row.name not in schemas:
+                    status = "unknown_tool"
+                elif fits(arguments, schemas[row.name]):
+                    status = "ok"
+            except (ValueError, RecursionError):
+                pass  # the text stays as it came
+            out.append((status, text))
         return pd.DataFrame(out, columns=["status", "json"])
 
-    ordered = calls.join(call_order(calls), "call_id", "left")
-    linked = ordered.join(results.select("call_id", "content", F.lit(True).alias("answered")), "call_id", "full")
+    keys = ["conv_id", "call_id"]
+    ordered = calls.join(call_order(calls), keys, "left").withColumn("called", F.lit(True))
+    linked = ordered.join(results.select(*keys, "content", F.lit(True).alias("answered")), keys, "full")
     written = linked.withColumn("written", write(F.struct("call_id", "name", "arguments", "content")))
     status = (
-        F.when(F.col("conv_id").isNull(), "no_call")
-        .when(F.col("depth").isNull() & F.col("call_id").isNotNull(), "cycle")
+        F.when(F.col("called").isNull(), "no_call")
+        .when(F.col("depth").isNull() & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull(), "cycle")
         .when((F.col("written.status") == "ok") & F.col("answered").isNull(), "no_result")
         .otherwise(F.col("written.status"))
     )

@@ -8,7 +8,8 @@ ranges are joined into one read, and each record is unpacked from its own member
 
 Of records with the same payload, the one with the largest id holds it as a response; the others are
 revisits that name it. Payloads smaller than ``min_revisit_bytes`` are always stored as responses.
-Null payloads are empty ones, null URLs are written as an empty target. Ids should be unique; rows
+Length and digest of a response are taken from the body that was read; where they differ from its header, or
+where a record can't be unpacked, the row is not ``intact``. Null payloads are empty ones, null URLs are written as an empty target. Ids should be unique; rows
 that repeat one are written and read as records of their own.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -33,7 +35,7 @@ RANGE_BYTES = 8 * 1024 * 1024
 INDEX_SCHEMA = "archive string, offset long, length long, url string, payload_digest string, page_id long"
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-    "payload_digest string, payload binary"
+    "payload_digest string, payload binary, intact boolean"
 )
 
 
@@ -41,6 +43,7 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder and the folder's path on it; a path without a scheme is a local one."""
     if folder.startswith("file:"):
         return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
+    folder = re.sub("^s3[an]://", "s3://", folder)  # Spark's names for S3
     return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
 
 
@@ -74,17 +77,30 @@ def parse_record(member: bytes) -> dict:
     head, _, rest = zlib.decompress(member, wbits=31).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     identifier = lambda name: None if (v := fields[name][10:-1]) == "None" else int(v)
+    stated = (int(fields["WARC-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:"))
+    payload = rest[: int(fields["Content-Length"])]
+    size, digest = (len(payload), payload_digest(payload)) if fields["WARC-Type"] == "response" else stated
     return {
         "page_id": identifier("WARC-Record-ID"),
         "url": fields["WARC-Target-URI"],
         "record_type": fields["WARC-Type"],
         "refers_to": identifier("WARC-Refers-To") if "WARC-Refers-To" in fields else None,
-        "payload_bytes": int(fields["WARC-Payload-Length"]),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload": rest[: int(fields["Content-Length"])],
+        "payload_bytes": size,
+        "payload_digest": digest,
+        "payload": payload,
+        "intact": (size, digest) == stated,
     }
 
 
+def read_record(member: bytes, page_id: int | None, url: str | None) -> dict:
+    """The record, or what the index knows of it if it can't be unpacked."""
+    try:
+        return parse_record(member)
+    except (zlib.error, KeyError, ValueError):
+        nothing = dict.fromkeys(field.split()[0] for field in RECORD_SCHEMA.split(", "))
+        return nothing | {"page_id": page_id, "url": url, "intact": False}
+
+
 def with_revisits(pages: DataFrame, tables: Intermediates, min_revisit_bytes: int = 0) -> DataFrame:
     """Adds ``digest`` and ``refers_to`` (the page holding the payload, null for responses) to the pages."""
 
@@ -127,7 +143,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
     fields = [f.split() for f in schema.split(", ")]
     columns = [pa.array(column, kinds[kind]) for column, (_, kind) in zip(zip(*rows), fields)]
     return pa.RecordBatch.from_arrays(columns, [name for name, _ in fields])
@@ -155,17 +171,20 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
         files, root = open_folder(folder)
         for batch in batches:
             archives: dict[str, list] = {}
-            for name, *span in zip(*(batch.column(c).to_pylist() for c in ("archive", "offset", "length"))):
-                archives.setdefault(name, []).append(tuple(span))
+            indexed: dict[tuple[str, int], tuple] = {}
+            for name, offset, length, *page in zip(*(batch.column(c).to_pylist() for c in located)):
+                archives.setdefault(name, []).append((offset, length))
+                indexed[name, offset] = page
             for name, spans in archives.items():
                 with files.open_input_file(posixpath.join(root, name)) as archive:
                     for start, end, held in joined_ranges(spans):
                         data = archive.read_at(end - start, start)
-                        records = [parse_record(data[o - start : o - start + n]) for o, n in held]
+                        records = [read_record(data[o - start : o - start + n], *indexed[name, o]) for o, n in held]
                         keep = (lambda r: r) if with_payload else (lambda r: r | {"payload": None})
                         yield _batch([tuple(keep(r).values()) for r in records], RECORD_SCHEMA)
 
-    ranges = index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    located = ("archive", "offset", "length", "page_id", "url")
+    ranges = index.select(*located).repartitionByRange("archive", "offset")
     return ranges.sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD_SCHEMA)
 
 
@@ -176,4 +195,4 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{tables.root}/archives"
     index = tables.table(write_archives(pages, folder), "index")
     records = read_records(index, folder, with_payload=False)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")

@@ -5,10 +5,13 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import json
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -101,14 +104,24 @@ def test_bpe_equals_the_library(documents, nothing):
     library, draw = Tokenizer.from_file(path), random.Random(3)
     odd = ["".join(draw.choice("abcdefgéß'1!. Σ\x1ć") for _ in range(40)) for _ in range(500)]
     odd += ["a<|endoftext|>b <|startoftext|>", "<|ENDOFTEXT|>", "İstanbul", ""]
-    for text, (n, ids, decoded) in zip(odd, bpe.encoder(path).encode(odd)):
+    odd += ["".join(draw.choice("etaoinshrdé") for _ in range(n)) for n in (499, 501, 3000)] + ["a" * 4001, "ab" * 900]
+    for text, (n, ids) in zip(odd, bpe.encoder(path).encode(odd)):
         expected = library.encode(text, add_special_tokens=False).ids
         assert (n, ids) == (len(expected), " ".join(map(str, expected)))
-        assert decoded == library.decode(expected, skip_special_tokens=False)
-    assert bpe.encode_documents(documents, path, with_ids=True).count() == len(texts())
+        assert bpe.encoder(path).decode(ids) == library.decode(expected, skip_special_tokens=False)
+    encoded = bpe.encode_documents(documents, path, with_ids=True)
+    decoded = encoded.select("decoded", bpe.decode_ids("token_ids", path)).collect()
+    assert len(decoded) == len(texts()) and all(a == b for a, b in decoded)
     assert bpe.encode_documents(nothing, path).count() == 0
 
 
+def test_a_word_of_a_million_letters_takes_seconds():
+    codec = bpe.encoder(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    draw, start = random.Random(8), time.monotonic()
+    codec.encode(["".join(draw.choices("etaoinshrd", k=1_000_000))])
+    assert time.monotonic() - start < 60
+
+
 def test_archives_give_back_every_page(spark):
     html = ["<p>a</p>", "<p>a</p>", None, "", "é" * 3000, "<p>a</p>"]
     pages = spark.createDataFrame([(i, f"http://x/{i}\r\n" if i else None, h, 1) for i, h in enumerate(html)], "page_id long, url string, html string, length int")
@@ -118,6 +131,28 @@ def test_archives_give_back_every_page(spark):
     assert {i: r.refers_to for i, r in found.items()} == {0: 5, 1: 5, 2: 3, 3: None, 4: None, 5: None}
     assert all(r.payload_bytes == len((html[i] or "").encode()) for i, r in found.items())
     assert bytes(found[4].payload).decode() == html[4] and not found[0].payload
+    digests = {i: base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode() for i, h in enumerate(html)}
+    assert {i: r.payload_digest for i, r in found.items()} == digests and all(r.intact for r in found.values())
+    tables = Intermediates(spark, "warc-test")
+    empty = warc.write_archives(warc.with_revisits(pages.where("false"), tables), f"{tables.root}/archives")
+    assert warc.read_records(tables.table(empty, "index"), f"{tables.root}/archives").count() == 0
+
+
+def test_damaged_records_are_reported():
+    member = warc.record_bytes(7, "http://x/7", b"<p>a</p>", warc.payload_digest(b"<p>a</p>"), None)
+    assert warc.read_record(member, 7, "http://x/7")["intact"]
+    cut = warc.read_record(member[:-9], 7, "http://x/7")
+    assert (cut["page_id"], cut["url"], cut["intact"], cut["payload"]) == (7, "http://x/7", False, None)
+    other = warc.read_record(warc.record_bytes(7, None, b"<p>b</p>", warc.payload_digest(b"<p>a</p>"), None), 7, None)
+    assert not other["intact"] and other["payload_digest"] == warc.payload_digest(b"<p>b</p>")
+
+
+def test_object_stores_open_under_the_names_spark_uses(monkeypatch):
+    opened = []
+    monkeypatch.setattr(warc.fs, "FileSystem", type("Files", (), {"from_uri": staticmethod(opened.append)}))
+    for scheme in ("s3a", "s3", "hdfs"):
+        warc.open_folder(f"{scheme}://bucket/a")
+    assert opened == ["s3://bucket/a", "s3://bucket/a", "hdfs://bucket/a"]
 
 
 def test_nearest_vectors_match_brute_force(spark):
@@ -192,7 +227,7 @@ def test_calls_are_linked_ordered_and_validated(spark):
         (1, 4, "d", "u", "{}", None), (1, 5, "e", "t", "{", None), (2, 1, "p", "t", '{"n":1}', "q"), (2, 2, "q", "t", '{"n":1}', "p"),
     ]
     calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, after string")
-    results = spark.createDataFrame([("a", "one"), ("z", None)], "call_id string, content string")
+    results = spark.createDataFrame([(1, "a", "one"), (1, "z", None)], "conv_id long, call_id string, content string")
     schema = {"t": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]}}
     found = {r.call_id: r for r in tool_calls.format_calls(calls, results, schema).collect()}
     expected = dict(a="ok", b="no_result", c="invalid_arguments", d="unknown_tool", e="invalid_arguments", p="cycle", q="cycle", z="no_call")
@@ -201,6 +236,26 @@ def test_calls_are_linked_ordered_and_validated(spark):
     assert (found["b"].latest_turn, found["b"].depth) < (found["a"].latest_turn, found["a"].depth)
 
 
+def test_conversations_may_share_call_ids_and_hold_any_arguments(spark):
+    """The arguments are broken on purpose."""
+    odd = [r'{"n":"\ud800"}', '{"n":NaN}', '{"n":1e999}', "[" * 100_000, None, '{"n":1}']
+    schema = "conv_id long, turn long, call_id string, name string, arguments string, after string"
+    calls = [(i, turn, name, "t", text, after) for i, text in enumerate(odd) for turn, name, after in ((1, "x", "y"), (2, "y", None))]
+    calls = spark.createDataFrame([*calls, (None, 1, "x", "t", '{"n":1}', None)], schema)
+    results = [(i, name, f"{i}{name}") for i in range(len(odd)) for name in "xy"]
+    results = spark.createDataFrame([*results, (None, "x", "lost")], "conv_id long, call_id string, content string")
+    found = tool_calls.format_calls(calls, results, {"t": {"type": "object"}}).collect()
+    assert len(found) == 2 * len(odd) + 2
+    for r in found:
+        turn = json.loads(r.json, parse_constant=lambda name: pytest.fail(name))
+        if r.conv_id is not None:
+            assert turn["result"] == f"{r.conv_id}{r.call_id}" and r.depth == (2 if r.call_id == "x" else 1)
+            assert r.status == ("ok" if r.conv_id == 5 else "invalid_arguments")
+            assert turn["call"]["arguments"] == ({"n": 1} if r.conv_id == 5 else odd[r.conv_id])
+    assert {r.status for r in found if r.conv_id is None} == {"no_result", "no_call"}
+    assert tool_calls.format_calls(calls.where("false"), results.where("false"), {}).count() == 0
+
+
 def test_plain_messages_keep_their_turn_and_text(spark):
     rows = [(1, 0, "user", 'say "é"'), (1, None, None, None)]
     messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, content string")
