@@ -193,3 +193,23 @@ def energy_balance(rows: DataFrame, active: str, basal: str, keys: Sequence[str]
     return out.withColumn(
         "total_kcal", F.coalesce(F.col("active_kcal"), F.lit(0.0)) + F.coalesce(F.col("basal_kcal"), F.lit(0.0))
     )
+
+
+def source_agreement(samples: DataFrame) -> DataFrame:
+    """Per person and pair of sources: how their mean heart rates compare in minutes that both recorded.
+
+    ``samples`` has ``subject_id``, ``sourceName``, ``dateMinute`` and ``value``. Every common minute weighs
+    the same. Readings of one minute meet by person and minute, where there are as many as the person's devices.
+    """
+    readings = samples.groupBy("subject_id", "dateMinute", "sourceName").agg(F.avg("value").alias("bpm"))
+    first, second = (
+        readings.select("subject_id", "dateMinute", F.col("sourceName").alias(f"source_{s}"), F.col("bpm").alias(s))
+        for s in ("a", "b")
+    )
+    pairs = first.join(second, ["subject_id", "dateMinute"]).where("source_a < source_b")
+    return pairs.groupBy("subject_id", "source_a", "source_b").agg(
+        F.count(F.lit(1)).alias("minutes"),
+        F.avg("a").alias("mean_a"),
+        F.avg("b").alias("mean_b"),
+        F.avg(F.abs(F.col("a") - F.col("b"))).alias("mean_abs_difference"),
+    )

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseframe.functions.values import short_type_name
+from pulseframe.operators.metrics import metric_columns
+from pulseframe.sources.registry import STANDARD_COLUMNS, MetricSpec
+
+DRAFT_RULES = {"valid timestamp": "timestamp IS NOT NULL", "valid value": "value IS NOT NULL"}
+
 
 def distinct_record_types(raw: DataFrame) -> DataFrame:
     """Distinct full record type names, registered or not."""
@@ -47,3 +55,34 @@ def profile_columns(df: DataFrame, distinct=None) -> DataFrame:
     return wide.selectExpr(
         "rows", f"stack({len(cols)}, {quoted}) AS (`column`, nulls, distinct_values, min_value, max_value)"
     ).select("column", "rows", "nulls", "distinct_values", "min_value", "max_value")
+
+
+def draft_registry_rows(raw: DataFrame, specs: Sequence[MetricSpec]) -> DataFrame:
+    """A registry row for each record type that no metric table reads, with figures to choose its rules by.
+
+    ``kept`` counts the records that pass the draft's rules, ``lowest`` and ``highest`` span their finite
+    values. With a ``name_clash`` the draft needs another table name: its own is empty or taken, ignoring case.
+    """
+    unread = metric_columns(raw.where(~F.col("type").isin([s.source_name for s in specs])), keys=())
+    passes = F.expr(" AND ".join(DRAFT_RULES.values()))
+    finite = F.when(passes & ~F.isnan("value") & (F.abs("value") < float("inf")), F.col("value"))
+    types = unread.groupBy(F.col("source_type").alias("source_name")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(passes, F.lit(1))).alias("kept"),
+        F.min(finite).alias("lowest"),
+        F.max(finite).alias("highest"),
+    )
+    drafts = types.withColumn("table_name", short_type_name("source_name"))
+    name = F.lower("table_name")
+    taken = name.isin(["", *(s.table_name.lower() for s in specs)])
+    return drafts.select(
+        "source_name",
+        "table_name",
+        F.array(*map(F.lit, STANDARD_COLUMNS)).alias("columns"),
+        F.create_map(*(F.lit(x) for rule in DRAFT_RULES.items() for x in rule)).alias("rules"),
+        "records",
+        "kept",
+        "lowest",
+        "highest",
+        (taken | (F.count(F.lit(1)).over(Window.partitionBy(name)) > 1)).alias("name_clash"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.functions.time import DEFAULT_ZONE, seconds_between, utc_instant
 from pulseframe.functions.values import numeric_value
-from pulseframe.operators.records import RECORD_IDENTITY
+from pulseframe.operators.records import RECORD_IDENTITY, sleep_pieces
 
 STEPS_TYPE = "HKQuantityTypeIdentifierStepCount"
 
@@ -55,6 +55,21 @@ def samples_within(intervals: DataFrame, samples: DataFrame, keys: list[str]) ->
     return met.unionByName(intervals, allowMissingColumns=True)
 
 
+def heart_rate_asleep(raw: DataFrame, samples: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Per person and night: number, minimum and mean of the heart-rate samples taken while asleep.
+
+    ``samples`` has ``subject_id``, ``at`` and ``value``. A sample counts once per night, at the start of a
+    sleep interval but not at its end.
+    """
+    asleep = sleep_pieces(raw, zone).where("kind = 'asleep' AND new_from < e")
+    start, end = seconds_between(_epoch(), "new_from"), seconds_between(_epoch(), "e")
+    asleep = asleep.select("subject_id", "night", start.alias("start"), (end - 1).alias("end"))
+    met = samples_within(asleep, samples, ["subject_id"]).where("at IS NOT NULL")
+    return met.groupBy("subject_id", "night").agg(
+        F.count("at").alias("samples"), F.min("value").alias("lowest_bpm"), F.avg("value").alias("mean_bpm")
+    )
+
+
 def counted_steps(raw: DataFrame) -> DataFrame:
     """Distinct step records with readable times and a finite count: subject_id, source, start, end, steps."""
     steps = raw.where(F.col("type") == STEPS_TYPE).select(*RECORD_IDENTITY).distinct()

@@ -223,12 +223,27 @@ def wear_gaps(heartrate: DataFrame) -> DataFrame:
     )
 
 
-def sleep_nightly_duration(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Per person and night: minutes asleep and in bed, overlapping intervals counted once.
+def records_by_export(raw: DataFrame, exports: DataFrame) -> DataFrame:
+    """Per export and record type: records, unreadable start dates and the span of the others, in UTC."""
+    start = utc_instant("startDate")
+    counts = raw.groupBy("subject_id", "export_id", "type").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(start.isNull(), F.lit(1))).alias("unreadable"),
+        F.min(start).alias("first_start"),
+        F.max(start).alias("last_start"),
+    )
+    paths = exports.groupBy("export_id").agg(F.min("export_path").alias("export_path"))
+    return counts.join(paths, "export_id", "left").select(
+        "subject_id", "export_id", "type", "export_path", "records", "unreadable", "first_start", "last_start"
+    )
+
+
+def sleep_pieces(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Sleep intervals cut so that those of one person, night and ``kind`` never overlap.
 
-    A night is the local date of the interval's end minus twelve hours. The union length of
-    each (person, night, kind) is the sum of what each interval adds beyond the latest end of
-    the intervals that start before it, so one window pass replaces island building.
+    A night is the local date of the interval's end minus twelve hours. Each interval keeps what lies
+    beyond the latest end of the intervals that start before it, from ``new_from`` to ``e``; nothing is left
+    of it where ``new_from`` is not before ``e``. One window pass replaces island building.
     """
     start = utc_instant("startDate")
     end = utc_instant("endDate")
@@ -246,9 +261,12 @@ def sleep_nightly_duration(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFram
         Window.unboundedPreceding, -1
     )
     reach = F.max("e").over(before)
-    new_from = F.greatest(F.col("s"), F.coalesce(reach, F.col("s")))
-    added = F.greatest(F.lit(0), seconds_between(new_from, "e"))
-    per_kind = intervals.withColumn("added", added)
+    return intervals.withColumn("new_from", F.greatest(F.col("s"), F.coalesce(reach, F.col("s"))))
+
+
+def sleep_nightly_duration(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Per person and night: minutes asleep and in bed, overlapping intervals counted once."""
+    per_kind = sleep_pieces(raw, zone).withColumn("added", F.greatest(F.lit(0), seconds_between("new_from", "e")))
     return per_kind.groupBy("subject_id", "night").agg(
         (F.coalesce(F.sum(F.when(F.col("kind") == "asleep", F.col("added"))), F.lit(0)) / 60.0).alias("asleep_minutes"),
         (F.coalesce(F.sum(F.when(F.col("kind") == "in_bed", F.col("added"))), F.lit(0)) / 60.0).alias("in_bed_minutes"),

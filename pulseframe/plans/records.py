@@ -4,8 +4,10 @@ profiles, wear gaps and sleep."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulseframe.operators import explore, records, stats
+from pulseframe.operators import activity, explore, intervals, records, stats
+from pulseframe.operators.metrics import kept_rows, metric_candidates
 from pulseframe.plans import common
 from pulseframe.plans.common import load_inputs
 from pulseframe.sources.tables import read_table, scan_table, table_comment, write_table
@@ -69,6 +71,36 @@ def sleep_nightly_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.sleep_nightly_duration(read_table(spark, tables_dir, "health_records"))
 
 
+def sleeping_heart_rate_nightly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person and night: samples, lowest and mean heart rate while asleep."""
+    inp = load_inputs(spark, tables_dir)
+    samples = kept_rows(metric_candidates(inp.raw, [inp.spec(common.HEART_RATE)], ("subject_id", "startDate")))
+    samples = samples.select("subject_id", intervals.instant("startDate").alias("at"), "value")
+    return intervals.heart_rate_asleep(inp.raw, samples)
+
+
+def heart_rate_source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person and pair of sources: how far their heart rates differ in common minutes.
+
+    A record that several exports carry counts once.
+    """
+    inp = load_inputs(spark, tables_dir)
+    spec = inp.spec(common.HEART_RATE)
+    distinct = inp.raw.where(F.col("type") == spec.source_name).select(*records.RECORD_IDENTITY).distinct()
+    return activity.source_agreement(kept_rows(metric_candidates(distinct, [spec], ("subject_id", "sourceName"))))
+
+
+def raw_records_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed export and record type: records and the span of their start dates."""
+    raw, exports = (read_table(spark, tables_dir, name) for name in ("health_records", "exports"))
+    return records.records_by_export(raw, exports)
+
+
+def draft_registry_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows to consider for the record types that reach no metric table yet."""
+    inp = load_inputs(spark, tables_dir)
+    return explore.draft_registry_rows(inp.raw, inp.specs)
+
 
 def profile_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column of the raw records: rows, nulls, exact distinct values, minimum and maximum."""

@@ -6,14 +6,15 @@ was interrupted replaces what its first attempt left, so no row is lost or repea
 
 Rollups are the same functions as in batch. Their groups are kept in Spark's state store, without an
 expiry, so a sample that arrives months late still revises its minute or day. Every batch writes the
-groups it changed, and the latest version of a group counts.
+groups it changed, and the latest version of a group counts. The daily summary also has a rolling weight: a
+batch finds the days whose window holds a changed day, and writes new versions of these alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseframe.operators import activity, checks, rollups
@@ -47,10 +48,14 @@ def keep_current(groups: DataFrame, keys: Sequence[str], folder: str) -> DataFra
         replace_batch(changed.withColumn("version", F.lit(batch)), f"{folder}/groups", batch)
 
     run_available(groups, write, folder, mode="update")
-    others = [c for c in groups.columns if c not in keys]
-    versions = read_batches(spark, f"{folder}/groups").groupBy(*keys)
-    latest = versions.agg(F.max_by(F.struct(*others), "version").alias("latest"))
-    return latest.select(*keys, *(F.col(f"latest.{c}") for c in others)).select(groups.columns)
+    return latest_versions(read_batches(spark, f"{folder}/groups"), keys).select(groups.columns)
+
+
+def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows with equal ``keys``, the one with the highest ``version``."""
+    others = [c for c in versions.columns if c not in keys]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*others), "version").alias("latest"))
+    return latest.select(*keys, *(F.col(f"latest.{c}") for c in others))
 
 
 def land_exports(files: DataFrame, folder: str) -> DataFrame:
@@ -124,3 +129,29 @@ def stream_quality_counters(spark: SparkSession, tables_dir: str, folder: str |
     raw, specs = _raw_stream(spark, tables_dir)
     counts = checks.rule_failure_counts(metric_candidates(raw, specs), specs)
     return keep_current(counts, ["table_name", "rule"], _folder(spark, folder, "streamed_counters"))
+
+
+def stream_daily_health_summary(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, reach: int = 7
+) -> DataFrame:
+    """The daily health summary; a late record revises its day and the rolling weight of ``reach`` days on either side."""
+    raw, specs = _raw_stream(spark, tables_dir)
+    folder = _folder(spark, folder, "streamed_summary")
+    metrics = (common.HEART_RATE, common.ACTIVE_ENERGY, common.BODY_MASS)
+    samples = metric_union(raw, [spec_for_table(specs, m) for m in metrics]).withColumnRenamed("table_name", "metric")
+    keys = [*DEFAULT_KEYS, "dateDay"]
+
+    def write(changed: DataFrame, batch: int) -> None:
+        replace_batch(changed.withColumn("version", F.lit(batch)), f"{folder}/days", batch)
+        days = read_batches(spark, f"{folder}/days")
+        people = days.where(F.col("version") == batch).select(*DEFAULT_KEYS).distinct()
+        days = latest_versions(days.join(people, [*DEFAULT_KEYS], "left_semi"), keys).where("hr_samples > 0")
+        near = Window.partitionBy(*DEFAULT_KEYS).orderBy("dateDay").rowsBetween(-reach, reach)
+        days = days.withColumn("newest", F.max("version").over(near))
+        touched = rollups.rolling_body_mass(days, before=reach, after=reach).where(F.col("newest") == batch)
+        touched = touched.drop("hr_samples", "newest").withColumn("version", F.lit(batch))
+        replace_batch(touched, f"{folder}/summary", batch)
+
+    run_available(rollups.measure_days(samples, metrics), write, folder, mode="update")
+    summary = latest_versions(read_batches(spark, f"{folder}/summary"), keys)
+    return rollups.complete_days(summary.drop("version"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pulseframe.plans import records, statistics
+from pulseframe.plans import fanout, records, statistics
 from pulseframe.plans.reference_sql import reference_sql
 from tests.helpers import compare_with_sql
 
@@ -23,6 +23,11 @@ JOBS = {
     "steps_heart_rate_correlation": statistics.steps_heart_rate_correlation,
     "workout_sessions": statistics.workout_sessions,
     "profile_raw_table": records.profile_raw_table,
+    "sleeping_heart_rate_nightly": records.sleeping_heart_rate_nightly,
+    "heart_rate_source_agreement": records.heart_rate_source_agreement,
+    "raw_records_by_export": records.raw_records_by_export,
+    "draft_registry_rows": records.draft_registry_rows,
+    "convert_metric_units": fanout.convert_metric_units,
 }
 
 # Least-squares and correlation sums are accumulated in a different order by each engine.

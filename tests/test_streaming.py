@@ -14,6 +14,7 @@ from tests.helpers import assert_same_rows, spark_rows
 JOBS = {
     "metric rows": (jobs.stream_metric_fan_out, fanout.metric_union_rows),
     "minutes": (jobs.stream_minute_heart_rate, tables.minute_heart_rate_zones),
+    "summary": (jobs.stream_daily_health_summary, tables.daily_health_summary),
     "energy": (jobs.stream_daily_energy_totals, analytics.energy_balance_daily),
     "counters": (jobs.stream_quality_counters, fanout.expectation_metrics),
 }
