@@ -99,23 +99,30 @@ def may_be_frequent(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``. Rows that a filter rules out are not shuffled."""
-    found = _filtered(documents, ids).where(MAY_BE_IN).select(documents.columns)
-    return found.join(ids, "doc_id", "left_semi")
+    return may_match(documents, ids, "doc_id").join(ids, "doc_id", "left_semi")
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``ids``. Rows that a filter rules out are not shuffled."""
-    filtered = _filtered(documents, ids)
-    clear = filtered.where(f"NOT ({MAY_BE_IN})").select(documents.columns)
-    others = filtered.where(MAY_BE_IN).select(documents.columns)
-    return clear.union(others.join(ids, "doc_id", "left_anti").select(documents.columns))
+    others = may_match(documents, ids, "doc_id")
+    return cannot_match(documents, ids, "doc_id").union(others.join(ids, "doc_id", "left_anti").select(documents.columns))
 
 
-def _filtered(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with the filter's cell for each. Its table has 2^18 rows at most, which all tasks get."""
-    place = F.xxhash64("doc_id")
+def may_match(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """All rows whose ``column`` is in ``keys``, and some others."""
+    return _filtered(rows, keys, column).where(MAY_BE_IN).select(rows.columns)
+
+
+def cannot_match(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows that ``may_match`` leaves out. None of them has its ``column`` in ``keys``."""
+    return _filtered(rows, keys, column).where(f"NOT ({MAY_BE_IN})").select(rows.columns)
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows with the filter's cell for each. Its table has 2^18 rows at most, which all tasks get."""
+    place = F.xxhash64(column)
     cell = F.shiftrightunsigned(place, 64 - CELL_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
-    cells = ids.groupBy(cell.alias("filter_cell")).agg(F.bit_or(bit).alias("filter_bits"))
-    marked = documents.withColumns({"filter_place": cell, "filter_bit": bit})
+    cells = keys.groupBy(cell.alias("filter_cell")).agg(F.bit_or(bit).alias("filter_bits"))
+    marked = rows.withColumns({"filter_place": cell, "filter_bit": bit})
     return marked.join(F.broadcast(cells), F.col("filter_place") == F.col("filter_cell"), "left")

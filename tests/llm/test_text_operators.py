@@ -88,6 +88,12 @@ def test_exact_duplicates(documents, nothing):
     assert exact_dedup.find_duplicates(nothing).count() == 0
 
 
+def test_columns_of_any_name_survive_exact_dedup(spark):
+    rows = [(1, "a", 1, 2, 3, "x"), (2, "a", 4, 5, 6, "y"), (3, "b", 7, 8, 9, "z")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, key int, filter_bits int, kept int, text_sha256 string")
+    assert sorted(map(tuple, exact_dedup.drop_duplicates(documents).collect())) == [rows[0], rows[2]]
+
+
 def test_one_row_of_equal_texts_stays_whatever_its_id(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "a  b"), (None, "c"), (None, "c"), (None, "a b"), (2, "d"), (3, "e"), (3, "f")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
