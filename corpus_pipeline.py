@@ -55,4 +55,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, docs = Intermediates(spark, "pipeline"), read_table(spark, tables_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):
         docs = tables.table(stage(spark, docs, tables_dir), f"stage-{i}")
+        if i:
+            tables.drop(f"stage-{i - 1}")
     return docs
