@@ -22,7 +22,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.shared import read_table
+from pulseframe.llm.words import chunks
 
 WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
@@ -329,26 +330,26 @@ def encode_documents(documents: DataFrame, vocabulary: str, with_ids: bool = Fal
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     schema += ", token_ids array<int>, decoded string" if with_ids else ""
 
-    def digest(text: str) -> str:
-        return hashlib.sha256(text.encode()).hexdigest()
+    def digests(texts: Iterable[str]) -> pa.Array:
+        return pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(vocabulary)
+        names = [field.split()[0] for field in schema.split(", ")]
         for batch in batches:
-            rows: list[tuple] = []
-            for start in range(0, batch.num_rows, ENCODED_TOGETHER):
-                part = batch.slice(start, ENCODED_TOGETHER)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc_id, (n, ids) in zip(part.column("doc_id").to_pylist(), codec.encode(texts)):
-                    decoded = codec.decode(ids)
-                    row = (doc_id, n, digest(ids), digest(decoded))
-                    rows.append((*row, list(map(int, ids.split())), decoded) if with_ids else row)
-            types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string()]
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids", "decoded"]
-            columns = list(zip(*rows)) or [()] * (6 if with_ids else 4)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names[: len(columns)])
-
-    return documents.select("doc_id", "text").mapInArrow(encode, schema)
+            for first, texts in chunks(batch):
+                for start in range(0, len(texts), ENCODED_TOGETHER):
+                    counts, ids = zip(*codec.encode([t.decode() for t in texts[start : start + ENCODED_TOGETHER]]))
+                    decoded = [codec.decode(i) for i in ids]
+                    doc_ids = batch.column("doc_id").slice(first + start, len(counts))
+                    columns = [doc_ids, pa.array(counts, pa.int64()), digests(ids), digests(decoded)]
+                    if with_ids:
+                        numbers = np.array(" ".join(filter(None, ids)).split(), dtype=np.int32)
+                        ends = pa.array(np.cumsum([0, *counts]), pa.int32())
+                        columns += [pa.ListArray.from_arrays(ends, pa.array(numbers)), pa.array(decoded, pa.string())]
+                    yield pa.RecordBatch.from_arrays(columns, names)
+
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, schema)
 
 
 def encode_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
