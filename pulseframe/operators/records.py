@@ -7,6 +7,7 @@ person or type holding a large share of the rows does not land in one task as ra
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -278,3 +279,32 @@ def night_of(end_utc: str, zone: str = DEFAULT_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(end_utc)) - F.make_dt_interval(
         F.lit(0), F.lit(12), F.lit(0), F.lit(0)
     )
+
+
+def pseudonym(column: str, secret: bytes) -> Column:
+    """A keyed hash (HMAC-SHA256) of a column as text; NULL counts as a person of its own."""
+    key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    text = F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text), 256))), 256)
+
+
+def deidentify(raw: DataFrame, secret: bytes, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each record without ids, names, devices or dates, on a time line that starts with the person's first day.
+
+    Rows come in the order of the pseudonyms, as the order of the input could give people away.
+    """
+    start, end = local_timestamp("startDate", zone), seconds_between(utc_instant("startDate"), utc_instant("endDate"))
+    second = F.hour("start") * 3600 + F.minute("start") * 60 + F.second("start")
+    rows = raw.select(pseudonym("subject_id", secret).alias("person"), start.alias("start"), end.alias("duration_s"), "type", "unit", "value")
+    first = rows.groupBy("person").agg(F.min(F.to_date("start")).alias("first_day"))
+    out = rows.join(first, "person").select(
+        "person",
+        F.datediff(F.to_date("start"), "first_day").alias("day_number"),
+        second.cast("int").alias("second_of_day"),
+        "duration_s",
+        "type",
+        "unit",
+        "value",
+    )
+    return out.hint("rebalance", "person").sortWithinPartitions("person", "day_number", "second_of_day")

@@ -54,3 +54,9 @@ def ingest_export_profiles(spark: SparkSession, tables_dir: str, warehouse: str
     arrived = files.select("path", F.col("modificationTime").cast("timestamp_ntz"), exports.subject_of_path().alias("subject_id"))
     profiles = arrived.join(exports.export_profiles(exports.parse_exports(files)), "path")
     return write_table(profiles, "export_profiles", root=warehouse, comment="header of each export file")
+
+
+def ingest_record_metadata(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publishes ``record_metadata``: what exports note about single records, such as that a value was typed in by hand."""
+    found = exports.record_metadata(read_table(spark, tables_dir, "export_files"))
+    return write_table(found, "record_metadata", root=warehouse, comment="metadata entries of exported records")

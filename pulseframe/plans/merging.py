@@ -88,3 +88,36 @@ def workout_samples(workouts: DataFrame, samples: DataFrame) -> DataFrame:
 def steps_counted_once_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person and local day: steps with overlapping devices counted once, and all steps."""
     return intervals.steps_counted_once(read_table(spark, tables_dir, "health_records"))
+
+
+def reconcile_activity_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person and day with a summary by the phone: its active energy against that of the distinct records.
+
+    Of several summaries of a day the one exported last counts. Days are those written in the records.
+    """
+    inp, files = load_inputs(spark, tables_dir), read_table(spark, tables_dir, "export_files")
+    parsed = exports.parse_exports(files)
+    latest = files.groupBy("path").agg(F.max("modificationTime").alias("exported_at"))
+    summaries = exports.activity_summaries(parsed).join(latest, "path")
+    summaries = summaries.groupBy(exports.subject_of_path().alias("subject_id"), "day").agg(
+        F.max_by("summary_kcal", F.struct("exported_at", "path", "place")).alias("summary_kcal")
+    )
+
+    spec = inp.spec(common.ACTIVE_ENERGY)
+    exported = exports.with_usual_columns(exports.raw_records(parsed))
+    records = inp.raw.select(*RECORD_IDENTITY).union(exported.select(*RECORD_IDENTITY))
+    records = records.where(F.col("type") == spec.source_name).distinct()
+    kept = kept_rows(metric_candidates(records, [spec], ("subject_id", "startDate")))
+    days = kept.groupBy("subject_id", F.substring("startDate", 1, 10).try_cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("value").alias("records_kcal")
+    )
+    same = F.expr("s.subject_id <=> d.subject_id AND s.day = d.day")
+    energy = F.coalesce("records_kcal", F.lit(0.0))
+    return summaries.alias("s").join(days.alias("d"), same, "left").select(
+        "s.subject_id",
+        "s.day",
+        "summary_kcal",
+        F.coalesce("records", F.lit(0)).alias("records"),
+        energy.alias("records_kcal"),
+        (F.col("summary_kcal") - energy).alias("missing_kcal"),
+    )

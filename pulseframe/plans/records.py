@@ -3,6 +3,8 @@ profiles, wear gaps and sleep."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,3 +112,15 @@ def profile_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_profile_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same profile with distinct values estimated by a mergeable sketch, one pass at scale."""
     return explore.profile_columns(read_table(spark, tables_dir, "health_records"), stats.approx_distinct)
+
+
+def deidentified_records(
+    spark: SparkSession, tables_dir: str, secret: bytes | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Publishes ``deidentified_records``, the raw records in a form to share with researchers.
+
+    With the same ``secret``, people keep their pseudonyms from run to run. Without one they get new ones. Keep
+    the session's event log as safe as the secret, since query plans show it.
+    """
+    out = records.deidentify(read_table(spark, tables_dir, "health_records"), secret or secrets.token_bytes(32))
+    return write_table(out, "deidentified_records", root=warehouse, comment="records without personal data")

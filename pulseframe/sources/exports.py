@@ -2,9 +2,10 @@
 
 A file is cut into slices of a few megabytes, and the slices of all files are parsed in parallel, so
 one large export keeps many tasks busy. An archive is inflated piece by piece on the way, and its text
-is never held whole. Every slice begins at a tag and outside of comments and CDATA sections. As ``<``
-cannot stand inside a well-formed tag, each tag lies in one slice, and the rows are the same for any
-slice size. Memory per task is bounded by the file as stored, a slice and the longest comment.
+is never held whole. Every slice begins where a record or its like does, outside of comments and CDATA
+sections. As ``<`` cannot stand inside a well-formed tag, each tag lies in one slice, with the record that
+it belongs to, and the rows are the same for any slice size. Memory per task is bounded by the file as
+stored, a slice and the longest comment or record.
 
 The parse is stored once below the warehouse folder. The raw records, workouts, profiles, attribute list,
 per-file counts and the quarantine of rejected tags are all read from it.
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseframe.functions.values import numeric_value
 from pulseframe.sources.tables import default_warehouse, new_version_path
 
 # Member of an export archive that holds the XML.
@@ -49,6 +51,7 @@ RAW_ATTRIBUTE_ORDER = (
     "device",
     "note",
 )
+RECORD_ATTRIBUTES = RAW_ATTRIBUTE_ORDER[:-1]
 WORKOUT_ATTRIBUTES = ("workoutActivityType", "duration", "startDate", "endDate")
 
 # Manifest columns and the attribute of the ``Me`` element that holds each.
@@ -63,11 +66,14 @@ CHARACTERISTICS = {
 ROOT_TAG = "HealthData"
 RECORD_TAG = "Record"
 WORKOUT_TAG = "Workout"
-PARSED_TAGS = (ROOT_TAG, "ExportDate", "Me", RECORD_TAG, WORKOUT_TAG)
+SUMMARY_TAG = "ActivitySummary"
+METADATA_TAG = "MetadataEntry"
+PARSED_TAGS = (ROOT_TAG, "ExportDate", "Me", RECORD_TAG, WORKOUT_TAG, SUMMARY_TAG)
 SLICE_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 
 SLICE_SCHEMA = "path string, start long, last boolean, text binary"
+METADATA_SCHEMA = ", ".join(f"{c} string" for c in ("path", *RECORD_ATTRIBUTES, "metadata_key", "metadata_value"))
 PARSE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -85,7 +91,9 @@ PARSE_SCHEMA = T.StructType(
 _ROOT_START = re.compile(rb"<HealthData[\s/>]")
 _HIDING = re.compile(rb"<!--|<!\[CDATA\[")
 _HIDDEN_UNTIL = {b"<!--": b"-->", b"<![CDATA[": b"]]>"}
-_LONGEST_OPENING = 9
+# Slices begin at one of these, so that a record and what it contains stay together.
+_BORDER = re.compile(rb"<(?:Record|Correlation|Workout|ActivitySummary)[\s/>]")
+_LONGEST_OPENING = 17
 _ATTRIBUTE = r"([^\s=/><]+)\s*=\s*(?:\"([^\"<]*)\"|'([^'<]*)')"
 _ATTRIBUTES = re.compile(_ATTRIBUTE)
 _ENTITY = re.compile(r"&(#x[0-9A-Fa-f]+|#[0-9]+|lt|gt|amp|quot|apos);")
@@ -130,17 +138,15 @@ def export_chunks(path: str, content: bytes) -> Iterator[bytes]:
 
 
 def _next_border(text: bytes, outside: int, least: int) -> tuple[int | None, int]:
-    """The first tag from ``least`` on that no comment or CDATA section hides, if it is known yet.
+    """The first start of a record or its like from ``least`` on that no comment or CDATA section hides, if there is one yet.
 
     ``outside`` is a place outside of them; the second result is a later one to go on from.
     """
     while True:
-        border = text.find(b"<", max(outside, least))
-        opening = _HIDING.search(text, outside, len(text) if border < 0 else border)
+        border = _BORDER.search(text, max(outside, least))
+        opening = _HIDING.search(text, outside, border.start() if border else len(text))
         if opening is None:
-            if 0 <= border <= len(text) - _LONGEST_OPENING:
-                return border, outside
-            return None, border if border >= 0 else max(outside, len(text) - _LONGEST_OPENING)
+            return (border.start(), outside) if border else (None, max(outside, len(text) - _LONGEST_OPENING))
         closing = text.find(_HIDDEN_UNTIL[opening.group()], opening.end())
         if closing < 0:
             return None, opening.start()
@@ -211,6 +217,65 @@ def scan_tags(text: str, elements: tuple[str, ...] = (RECORD_TAG,), last: bool =
     yield "end", closed
 
 
+def unique_attributes(text: str) -> dict[str, str] | None:
+    """The attributes of a well-formed tag; None if one is repeated or refers to no character."""
+    pairs = _ATTRIBUTES.findall(text)
+    try:
+        found = {name: attribute_value(double or single) for name, double, single in pairs}
+    except ValueError:
+        return None
+    return found if len(found) == len(pairs) else None
+
+
+_ANY_TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
+    r"|</\s*(?P<closing>[^\s>]+)"
+    rf"|<(?P<element>[^\s/><!?]+)(?P<attributes>(?:\s+{_ATTRIBUTE})*)(?P<end>\s*/?>|[^<>]*>?)",
+    re.DOTALL,
+)
+
+
+def scan_metadata(text: str) -> Iterator[tuple[dict[str, str], dict[str, str]]]:
+    """The attributes of each record in a slice together with those of each metadata entry directly inside it."""
+    around: list[tuple[str, dict[str, str] | None]] = []
+    for found in _ANY_TAG.finditer(text):
+        if closing := found["closing"]:
+            names = [name for name, _ in around]
+            if closing in names:
+                del around[len(names) - 1 - names[::-1].index(closing) :]
+            continue
+        element = found["element"]
+        if element is None or (element != RECORD_TAG and not around):
+            continue  # a comment, or outside of records, where it does not matter what is open
+        well_formed = found["end"].strip() in (">", "/>")
+        attributes = unique_attributes(found["attributes"]) if well_formed and element in (RECORD_TAG, METADATA_TAG) else None
+        if element == METADATA_TAG and attributes is not None:
+            parent, record = around[-1]
+            if parent == RECORD_TAG and record is not None:
+                yield record, attributes
+        if element == RECORD_TAG:
+            around = []  # records do not contain each other; one that is still open was never closed
+        if not found["end"].endswith("/>"):
+            around.append((element, attributes))
+
+
+def _parse_metadata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [field.split()[0] for field in METADATA_SCHEMA.split(", ")]
+    for batch in batches:
+        for path, data in zip(batch.column("path"), batch.column("text")):
+            rows = [
+                (path.as_py(), *map(record.get, RECORD_ATTRIBUTES), entry.get("key"), entry.get("value"))
+                for record, entry in scan_metadata(data.as_py().decode("utf-8", errors="replace"))
+            ]
+            columns = list(zip(*rows)) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names)
+
+
+def record_metadata(files: DataFrame) -> DataFrame:
+    """One row per metadata entry of a record: where it is from, the record's attributes, and the entry's key and value."""
+    return cut_files(files).mapInArrow(_parse_metadata, METADATA_SCHEMA).select(subject_of_path().alias("subject_id"), "*")
+
+
 def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
@@ -229,7 +294,8 @@ def _parse_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             path, text, rows = path.as_py(), data.as_py().decode("utf-8", errors="replace"), []
             for kind, *found in scan_tags(text, PARSED_TAGS, last.as_py()):
                 if kind == "tag":
-                    rows.append((path, kind, *found, None, None, None, None))
+                    order = start.as_py() + len(rows) if found[0] == SUMMARY_TAG else None
+                    rows.append((path, kind, *found, None, order, None, None))
                 elif kind == "rejected":
                     element, reason, at, tag = found
                     offset = start.as_py() + len(text[:at].encode())
@@ -244,15 +310,20 @@ def read_export_files(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern)
 
 
+def cut_files(files: DataFrame) -> DataFrame:
+    """The slices of export files, spread over all tasks whichever file they come from."""
+    # Ship the parser with the task, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    slices = files.select("path", "content").repartition("path").mapInArrow(_cut_files, SLICE_SCHEMA)
+    return slices.repartition("path", "start")
+
+
 def parse_rows(files: DataFrame) -> DataFrame:
     """The parse of export files: a row per element, per rejected tag and per slice.
 
-    Slices are spread over all tasks, whichever file they come from.
+    The ``tag_offset`` of an activity summary only tells its order within the file.
     """
-    # Ship the parser with the task, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    slices = files.select("path", "content").repartition("path").mapInArrow(_cut_files, SLICE_SCHEMA)
-    return slices.repartition("path", "start").mapInArrow(_parse_slices, PARSE_SCHEMA)
+    return cut_files(files).mapInArrow(_parse_slices, PARSE_SCHEMA)
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
@@ -330,6 +401,16 @@ def workouts(parsed: DataFrame) -> DataFrame:
     return element_rows(parsed, WORKOUT_TAG, WORKOUT_ATTRIBUTES, WORKOUT_ATTRIBUTES)
 
 
+def activity_summaries(parsed: DataFrame) -> DataFrame:
+    """Per ActivitySummary with a valid day: path, day, the phone's own active energy, and its order within the file."""
+    attributes = F.map_from_arrays("names", "values")
+    date = attributes["dateComponents"]
+    day = F.when(date.rlike(r"^\d{4}-\d{2}-\d{2}$"), date.try_cast("date"))
+    energy = numeric_value(attributes["activeEnergyBurned"])
+    found = tags_of(parsed, SUMMARY_TAG).select("path", day.alias("day"), energy.alias("summary_kcal"), F.col("tag_offset").alias("place"))
+    return found.where("day IS NOT NULL")
+
+
 def export_profiles(parsed: DataFrame) -> DataFrame:
     """Per file: the export's date and locale and the person's characteristics, all as text."""
     attributes = F.map_from_arrays("names", "values")

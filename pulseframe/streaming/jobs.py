@@ -5,7 +5,7 @@ it stopped and reads only files that are new. Results are written per numbered b
 was interrupted replaces what its first attempt left, so no row is lost or repeated.
 
 Rollups are the same functions as in batch. Their groups are kept in Spark's state store, without an
-expiry, so a sample that arrives months late still revises its minute or day. Every batch writes the
+expiry unless a job says so, so a sample that arrives months late still revises its minute or day. Every batch writes the
 groups it changed, and the latest version of a group counts. The daily summary also has a rolling weight: a
 batch finds the days whose window holds a changed day, and writes new versions of these alone.
 """
@@ -16,7 +16,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from pulseframe.functions.time import seconds_between
 from pulseframe.operators import activity, checks, rollups
 from pulseframe.operators.metrics import DEFAULT_KEYS, build_metric_table, metric_candidates, metric_union
 from pulseframe.plans import common
@@ -34,10 +36,14 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}[.]parquet")
 
 
-def run_available(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str, mode: str = "append") -> None:
-    """Hands everything that has arrived since the last run to ``write``, batch by batch."""
+def run_available(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str, mode: str = "append"
+) -> StreamingQuery:
+    """Hands everything that has arrived since the last run to ``write``, batch by batch; returns the ended query."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).foreachBatch(write).start().awaitTermination()
+    query = writer.trigger(availableNow=True).foreachBatch(write).start()
+    query.awaitTermination()
+    return query
 
 
 def keep_current(groups: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
@@ -115,6 +121,32 @@ def stream_minute_heart_rate(spark: SparkSession, tables_dir: str, folder: str |
     return keep_current(minutes, [*DEFAULT_KEYS, "dateMinute"], _folder(spark, folder, "streamed_minutes"))
 
 
+def stream_minute_heart_rate_bounded_lateness(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, lateness: str = "2 days"
+) -> DataFrame:
+    """The same, for streams without end: minutes older than the newest one by more than ``lateness`` are closed.
+
+    Closed minutes leave the state, which so stays bounded, and keep the values they had. How many minutes of a
+    person each batch discarded as too late is in ``<folder>/late``.
+    """
+    raw, specs = _raw_stream(spark, tables_dir)
+    folder = _folder(spark, folder, "streamed_recent_minutes")
+    heartrate = build_metric_table(raw, spec_for_table(specs, common.HEART_RATE))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    timed = heartrate.withColumn("event_minute", F.timestamp_seconds(seconds_between(epoch, "dateMinute")))
+    minutes = rollups.minute_heart_rate_zones(timed.withWatermark("event_minute", lateness), [*DEFAULT_KEYS, "event_minute"])
+
+    def write(changed: DataFrame, batch: int) -> None:
+        replace_batch(changed.withColumn("version", F.lit(batch)), f"{folder}/groups", batch)
+
+    progress = run_available(minutes, write, folder, mode="update").recentProgress
+    late = [(p.batchId, sum(o.numRowsDroppedByWatermark for o in p.stateOperators)) for p in progress]
+    if late:
+        replace_batch(spark.createDataFrame(late, "streamed_batch long, minutes long"), f"{folder}/late", late[-1][0])
+    versions = read_batches(spark, f"{folder}/groups")
+    return latest_versions(versions, [*DEFAULT_KEYS, "dateMinute"]).select(minutes.columns).drop("event_minute")
+
+
 def stream_daily_energy_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Active, basal and total energy per person and day; late records revise their day."""
     raw, specs = _raw_stream(spark, tables_dir)
