@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 BITS = 27
 RANGE_BITS = 22
 CELL_BITS = 18
+RANGES = "range int, slots binary"
 MAY_BE_IN = "coalesce(filter_bits & filter_bit, 0) <> 0"
 
 
@@ -48,22 +49,21 @@ class SharedKeys(FrequentKeys):
     memory does not depend on the number of keys.
     """
 
-    def __init__(self, keys: DataFrame):
-        """``keys`` has ``packed``, some keys as 64-bit numbers in a row."""
-        packed = keys.mapInArrow(_pack_ranges, "range int, slots binary").repartition("range").sortWithinPartitions("range")
+    def __init__(self, ranges: DataFrame):
+        """``ranges`` has the rows of ``pack_ranges``, as a table of ``RANGES``."""
+        packed = ranges.repartition("range").sortWithinPartitions("range")
         cells = packed.mapInArrow(_seen_twice, "cell long, bits long").toArrow()
         self.cells = cells.column("cell").to_numpy()
         self.bits = cells.column("bits").to_numpy().view(np.uint64)
 
 
-def _pack_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data = b"".join(value.as_py() for value in batch.column("packed"))
-        slots = np.sort((np.frombuffer(data, dtype=np.uint64) >> np.uint64(32)).astype("<u4"))
-        ranges, first = np.unique(slots >> RANGE_BITS, return_index=True)
-        low = slots.view(np.uint8).reshape(-1, 4)[:, :3]  # the third byte's top bits repeat the range
-        parts = [part.tobytes() for part in np.split(low, first[1:])] if len(slots) else []
-        yield pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), pa.array(parts, pa.binary())], ["range", "slots"])
+def pack_ranges(keys: np.ndarray) -> pa.RecordBatch:
+    """Some keys, packed by range."""
+    slots = np.sort((keys >> np.uint64(32)).astype("<u4"))
+    ranges, first = np.unique(slots >> RANGE_BITS, return_index=True)
+    low = slots.view(np.uint8).reshape(-1, 4)[:, :3]  # the third byte's top bits repeat the range
+    parts = [part.tobytes() for part in np.split(low, first[1:])] if len(slots) else []
+    return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), pa.array(parts, pa.binary())], ["range", "slots"])
 
 
 def _seen_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

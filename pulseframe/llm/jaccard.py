@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.components import connected_components
-from pulseframe.llm.frequent import FrequentKeys, SharedKeys, may_be_frequent, with_ids, without_ids
+from pulseframe.llm.frequent import RANGES, FrequentKeys, SharedKeys, may_be_frequent, pack_ranges, with_ids, without_ids
 from pulseframe.llm.shared import Intermediates, read_table
 from pulseframe.llm.words import Words, chunks, grams, mix
 
@@ -168,16 +168,16 @@ def keys_of(elements: np.ndarray, plan: Plan) -> np.ndarray:
 
 
 def pack_keys(documents: DataFrame, size: int, plan: Plan) -> DataFrame:
-    """The keys of some sets at a time, as ``packed`` bytes."""
+    """The keys of all sets, packed by range where they are made, so that a task needs one Python worker."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in chunks(batch, most_bytes=PACKED_TEXT_BYTES):
                 words = Words(texts, lower=True)
                 lists = [keys_of(shingles(words.of(i), size), plan) for i in range(len(texts))]
-                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(lists).tobytes()], pa.binary())], ["packed"])
+                yield pack_ranges(np.concatenate(lists))
 
-    return documents.select("text").mapInArrow(packed, "packed binary")
+    return documents.select("text").mapInArrow(packed, RANGES)
 
 
 def list_keys(documents: DataFrame, size: int, plan: Plan, shared: FrequentKeys) -> DataFrame:

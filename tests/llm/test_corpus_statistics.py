@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from pulseframe.llm import collocations, fingerprints, whitening
-from pulseframe.llm.frequent import FrequentKeys, SharedKeys, may_be_frequent
+from pulseframe.llm.frequent import RANGES, FrequentKeys, SharedKeys, may_be_frequent, pack_ranges
 
 SCHEMA = "doc_id long, text string, lang string, part int, n long, size int, follower string"
 LOWER = lambda text: re.sub("[A-Z]", lambda m: m.group().lower(), text)
@@ -68,8 +68,8 @@ def test_every_frequent_key_passes_the_filter(spark):
 def test_every_key_listed_twice_passes_the_filter(spark):
     keys = np.random.default_rng(6).integers(0, 2**64, 3000, dtype=np.uint64)
     lists = [keys[:2000], keys[1000:], np.append(keys[-1:], keys[-1:]), keys[:0]]
-    packed = spark.createDataFrame([(part.tobytes(),) for part in lists], "packed binary")
-    passed = may_be_frequent(SharedKeys(packed).table(), keys)
+    ranges = [tuple(row.values()) for part in lists for row in pack_ranges(part).to_pylist()]
+    passed = may_be_frequent(SharedKeys(spark.createDataFrame(ranges, RANGES)).table(), keys)
     assert passed[1000:2000].all() and passed[-1] and passed.sum() <= 1010
 
 
