@@ -21,6 +21,11 @@ member is only compared with those whose distance to that set is close to its ow
 distances obey the triangle inequality, and whose sketch does not differ in more bits than similar
 sets differ in shingles. That loses no link between groups and compares few pairs.
 
+A passage that many texts quote gives them some parts in common, but similar sets have more: each
+differing shingle spoils one part at most. A set with fewer shared parts than that is not listed, and
+two members that meet in fewer lists are not compared. If similar ones do, they are linked to the same
+set in another list, or one of them was compared with the other there.
+
 Texts without words have an empty set and are linked with nothing; null is such a text. Rows that
 repeat a document id should have the same text. A null id is never linked.
 """
@@ -47,7 +52,7 @@ from pulseframe.llm.words import Words, chunks, grams, mix
 PART = 63  # the low six bits of a key: the size of the subset it stands for, or this for a part
 LEVEL_RATIO = 1.3
 SLICE_PAIRS = 1000
-PACKED_TEXT_BYTES = 4 << 20
+PACKED_KEYS = 1 << 18
 SKETCH = [f"sketch_{i}" for i in range(4)]
 
 
@@ -109,8 +114,8 @@ def subset_keys(elements: np.ndarray, plan: Plan) -> list[np.ndarray]:
     return out
 
 
-def part_keys(elements: np.ndarray, plan: Plan) -> list[np.ndarray]:
-    """A key for each filled part of a large set.
+def part_keys(elements: np.ndarray, plan: Plan) -> list[tuple[np.ndarray, int]]:
+    """A key for each filled part of a large set, and how many of a deal's keys any similar set has, too.
 
     Similar sets have one more equal part than there are spare ones. These could all be empty only if
     both sets have so many empty parts; such sets are dealt out again as well.
@@ -125,8 +130,9 @@ def part_keys(elements: np.ndarray, plan: Plan) -> list[np.ndarray]:
             sums = np.zeros(count, dtype=np.uint64)
             np.add.at(sums, part, values)
             filled = np.flatnonzero(np.bincount(part, minlength=count))
-            out.append(mix(sums[filled] + filled.astype(np.uint64) * salt) | np.uint64(PART))
             deal, empty = deal + 1, count - len(filled)
+            keys = mix(sums[filled] + filled.astype(np.uint64) * salt) | np.uint64(PART)
+            out.append((keys, max(1, spare + 1 - empty)))
     return out
 
 
@@ -158,30 +164,44 @@ def describe_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(describe, schema)
 
 
-def keys_of(elements: np.ndarray, plan: Plan) -> np.ndarray:
-    """All keys that a set is listed under."""
-    keys, n = [elements[:0]], len(elements)
+def keys_of(elements: np.ndarray, plan: Plan) -> list[tuple[np.ndarray, int]]:
+    """All keys that a set can be listed under, in groups, each with the least number that a similar set shares."""
+    groups, n = [], len(elements)
     if n:
-        keys += subset_keys(elements, plan) if n <= plan.largest_small else []
-        keys += part_keys(elements, plan) if n >= plan.levels[0] else []
-    return np.concatenate(keys)
+        groups += [(np.concatenate(subset_keys(elements, plan)), 1)] if n <= plan.largest_small else []
+        groups += part_keys(elements, plan) if n >= plan.levels[0] else []
+    return groups
+
+
+def shared_keys(elements: np.ndarray, plan: Plan, table: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """The keys that the filter lets pass, without the groups in which too few do for a similar set to exist."""
+    groups = [(keys[may_be_frequent(table, keys)], least) for keys, least in keys_of(elements, plan)]
+    return [(keys, least) for keys, least in groups if len(keys) >= least]
 
 
 def pack_keys(documents: DataFrame, size: int, plan: Plan) -> DataFrame:
     """The keys of all sets, packed by range where they are made, so that a task needs one Python worker."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.empty(0, dtype=np.uint64)
+        waiting = [none]
         for batch in batches:
-            for _, texts in chunks(batch, most_bytes=PACKED_TEXT_BYTES):
+            for _, texts in chunks(batch):
                 words = Words(texts, lower=True)
-                lists = [keys_of(shingles(words.of(i), size), plan) for i in range(len(texts))]
-                yield pack_ranges(np.concatenate(lists))
+                waiting += [keys for i in range(len(texts)) for keys, _ in keys_of(shingles(words.of(i), size), plan)]
+                if sum(map(len, waiting)) >= PACKED_KEYS:
+                    yield pack_ranges(np.concatenate(waiting))
+                    waiting = [none]
+        yield pack_ranges(np.concatenate(waiting))
 
     return documents.select("text").mapInArrow(packed, RANGES)
 
 
 def list_keys(documents: DataFrame, size: int, plan: Plan, shared: FrequentKeys) -> DataFrame:
-    """One row per key that a set is listed under and that ``shared`` lets pass, with the set's document ``v`` and size ``n``."""
+    """One row per key that a set is listed under and that ``shared`` lets pass.
+
+    It has the set's document ``v``, its size ``n`` and the ``least`` number of such keys that a similar set shares.
+    """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.table()
@@ -189,15 +209,18 @@ def list_keys(documents: DataFrame, size: int, plan: Plan, shared: FrequentKeys)
             for first, texts in chunks(batch):
                 words = Words(texts, lower=True)
                 sets = [shingles(words.of(i), size) for i in range(len(texts))]
-                lists = [keys_of(elements, plan) for elements in sets]
-                lists = [keys[may_be_frequent(table, keys)] for keys in lists]
-                each = pa.array(np.repeat(np.arange(len(texts)), [len(keys) for keys in lists]))
+                lists = [(i, *group) for i, elements in enumerate(sets) for group in shared_keys(elements, plan, table)]
+                if not lists:
+                    continue
+                rows, groups, least = zip(*lists)
+                lengths = [len(keys) for keys in groups]
+                each = pa.array(np.repeat(rows, lengths))
                 ids = batch.column("doc_id").slice(first, len(texts)).take(each)
                 sizes = pa.array([len(elements) for elements in sets], pa.int64()).take(each)
-                keys = pa.array(np.concatenate(lists).view(np.int64))
-                yield pa.RecordBatch.from_arrays([keys, ids, sizes], ["key", "v", "n"])
+                keys, least = np.concatenate(groups).view(np.int64), np.repeat(least, lengths)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), ids, sizes, pa.array(least)], ["key", "v", "n", "least"])
 
-    return documents.select("doc_id", "text").mapInArrow(listed, "key long, v long, n long")
+    return documents.select("doc_id", "text").mapInArrow(listed, "key long, v long, n long, least long")
 
 
 def compare(pairs: DataFrame, texts: DataFrame, size: int, tables: Intermediates) -> DataFrame:
@@ -258,7 +281,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     met = met.join(weights, "v").withColumn("order", F.when(is_part, -F.col("weight")).otherwise(F.col("n")))
     first = met.groupBy("key").agg(F.min(F.struct("order", "v", "n")).alias("first"))
     first = first.select("key", F.col("first.v").alias("u"), F.col("first.n").alias("u_n"))
-    lists = tables.table(met.select("key", "v", "n").join(first, "key").where("u <> v"), "lists")
+    lists = tables.table(met.select("key", "v", "n", "least").join(first, "key").where("u <> v"), "lists")
     tables.drop("listed")
     tables.drop("met")
 
@@ -278,12 +301,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     reach = float(1 - limit) + 1e-9
     sketches = sets.select(F.col("doc_id").alias("v"), *SKETCH).dropDuplicates(["v"])
     placed = by_part.join(known, ["u", "v"]).withColumn("band", F.floor(F.col("distance") / reach))
-    placed = tables.table(placed.select("key", "v", "n", "linked", "distance", "band"), "placed")
+    placed = tables.table(placed.select("key", "v", "n", "least", "linked", "distance", "band"), "placed")
     open_lists = placed.where("NOT linked").select("key").distinct()
     placed = placed.join(open_lists, "key", "left_semi").join(sketches, "v")
     apart = placed.where("NOT linked").select(
         "key",
-        *(F.col(c).alias(f"x_{c}") for c in ("v", "n", "distance", *SKETCH)),
+        *(F.col(c).alias(f"x_{c}") for c in ("v", "n", "least", "distance", *SKETCH)),
         F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band"),
     )
     bits = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"x_{c}"))) for c in SKETCH), F.lit(0))
@@ -293,8 +316,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
         & (F.least("n", "x_n") >= float(limit) * F.greatest("n", "x_n") - 1e-6)
         & (bits * (limit.denominator + limit.numerator) <= (F.col("n") + F.col("x_n")) * (limit.denominator - limit.numerator))
     )
-    more = close.select(F.col("x_v").alias("u"), "v", F.col("x_n").alias("u_n"), "n").distinct()
-    more = tables.table(more, "more")
+    either = [f(c, f"x_{c}").alias(name) for f, c, name in
+              ((F.least, "v", "u"), (F.greatest, "v", "v"), (F.least, "n", "u_n"), (F.greatest, "n", "n"))]
+    more = close.groupBy(*either).agg(F.count(F.lit(1)).alias("met"), F.min(F.greatest("least", "x_least")).alias("least"))
+    more = tables.table(more.where("met >= least").select("u", "v", "u_n", "n"), "more")
     tables.drop("placed")
     late = compare(more, texts, size, tables).join(more, ["u", "v"]).where(similar("overlap", "n", "u_n", limit))
 

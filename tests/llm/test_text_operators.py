@@ -12,6 +12,7 @@ import os
 import random
 import re
 import time
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -77,6 +78,33 @@ def test_near_duplicates_match_all_pairs(documents, size, threshold):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_among_quotes(spark):
+    """Made-up texts, edited over and over, that all quote one passage."""
+    draw = random.Random(8)
+    invent = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    quote, made = invent(30), []
+    for i in range(160):
+        words = list(draw.choice(made)) if i % 8 else invent(draw.randint(150, 250)) + quote
+        for _ in range(draw.randint(0, 8) if i % 8 else 0):
+            words[draw.randrange(len(words))] = f"v{draw.randrange(10**6)}"
+        made.append(words)
+    sets = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)} for words in made]
+    group = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(made)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(rows).collect()} == dict(enumerate(group))
+    assert 20 < len(set(group)) < 150
+
+    alone = rows.where("doc_id % 8 = 0")  # these have nothing but the passage in common
+    plan = jaccard.Plan(Fraction("0.8"))
+    shared = jaccard.SharedKeys(jaccard.pack_keys(alone, 5, plan))
+    assert len(shared.cells) > 0
+    assert jaccard.list_keys(alone, 5, plan, shared).count() == 0
+
+
 def test_exact_duplicates(documents, nothing):
     normal = [re.sub("[\x20\x09-\x0D]+", " ", t or "") for t in texts()]
     for bucket_rows in (2, 100_000):
