@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,16 +30,29 @@ def _rendered(df: DataFrame, column: str, agg) -> F.Column:
     return value.cast("string")
 
 
+def _profile_exactly(df: DataFrame, column: str) -> DataFrame:
+    """The profile of one column from its distinct values and how often each occurs."""
+    values = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    return values.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
+        F.count(column).alias("distinct_values"),
+        _rendered(df, column, F.min).alias("min_value"),
+        _rendered(df, column, F.max).alias("max_value"),
+    ).select(F.lit(column).alias("column"), "*")
+
+
 def profile_columns(df: DataFrame, distinct=None) -> DataFrame:
     """One row per column: rows, nulls, distinct non-NULL values, minimum and maximum as text.
 
-    All columns are measured in one aggregation over the table (minimum and maximum compare
-    typed values, text by code point), and the single result row is turned into one row per
-    column with ``stack``, all inside Spark. ``distinct`` maps a column to its distinct-count
-    aggregate; exact counting by default.
+    Minimum and maximum compare typed values, text by code point. ``distinct`` maps a column to its
+    distinct-count aggregate; then all columns are measured in one aggregation over the table, and
+    ``stack`` turns its single row into one row per column. By default values are counted exactly,
+    column by column, so that no row is copied for each of its columns.
     """
-    distinct = distinct or (lambda c: F.countDistinct(F.col(c)))
     cols = df.columns
+    if distinct is None:
+        return reduce(DataFrame.union, [_profile_exactly(df, c) for c in cols])
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(cols):
         aggs += [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pulseframe.operators import rollups, stats
-from pulseframe.plans import common
+from pulseframe.plans import common, records
 from pulseframe.sources.registry import RegistryError, load_registry
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -29,6 +29,10 @@ def test_correlation_reads_the_records_once(spark, sf001):
     assert raw_scans(stats.steps_heart_rate_correlation(samples, common.STEPS, common.HEART_RATE)) == 1
 
 
+def test_profile_copies_no_rows(spark, sf001):
+    assert "Expand" not in records.profile_raw_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(
     "change, message",
     [
