@@ -74,11 +74,13 @@ def dedupe_records(raw: DataFrame) -> DataFrame:
     """One row per distinct record with where it first landed and its number of copies.
 
     The first copy is the one with the earliest ``landed_at``, the smallest ``export_id``
-    among copies landed at that time.
+    among copies landed at that time. Few records have copies, so rows are shuffled before they are
+    grouped: grouping each input split first would sort all its rows in memory and hardly shrink it.
     """
     first = F.min(F.struct("landed_at", "export_id"))
     return (
-        raw.groupBy(*RECORD_IDENTITY)
+        raw.repartition(*RECORD_IDENTITY)
+        .groupBy(*RECORD_IDENTITY)
         .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
         .select(
             *RECORD_IDENTITY,

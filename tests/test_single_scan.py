@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pulseframe.operators import rollups, stats
+from pulseframe.operators.records import dedupe_records
 from pulseframe.plans import common, records
 from pulseframe.sources.registry import RegistryError, load_registry
 from tests.helpers import assert_same_rows, spark_rows
@@ -33,6 +34,12 @@ def test_profile_copies_no_rows(spark, sf001):
     assert "Expand" not in records.profile_raw_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_distinct_records_are_shuffled_once_and_sorted_after(spark, sf001):
+    plan = dedupe_records(common.load_inputs(spark, sf001).raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange") :] and "Sort " not in plan[plan.index("Exchange") :]
+
+
 @pytest.mark.parametrize(
     "change, message",
     [
