@@ -6,6 +6,7 @@ nine attributes, compared exactly as text; where and when it landed does not mat
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,11 @@ from pulseframe.plans import common
 from pulseframe.plans.common import load_inputs
 from pulseframe.sources import exports
 from pulseframe.sources.registry import MetricSpec
-from pulseframe.sources.stores import add_missing
+from pulseframe.sources.stores import add_missing, folder_exists
 from pulseframe.sources.tables import default_warehouse, new_version_path, read_table
 
 MERGED_COLUMNS = ("subject_id", "sourceName", "startDate", "endDate")
+MERGES = "landed_by string, folder string"  # which folder has the metric rows of the records that a merge landed
 
 
 def merge_records(records: DataFrame, specs: Sequence[MetricSpec], store: str) -> DataFrame:
@@ -31,14 +33,28 @@ def merge_records(records: DataFrame, specs: Sequence[MetricSpec], store: str) -
 
     A store belongs to one registry. Merging the same records again, or after a failure, changes nothing
     but what was missing.
+
+    Each merge marks the records it lands. Their metric rows are made from them as stored, without
+    comparing these again, in a folder that counts once the table ``merges`` names it. Records that a
+    failed merge has landed get their metric rows from the next one.
     """
-    key = F.sha2(F.to_json(F.struct(*RECORD_IDENTITY)), 256)
+    spark, merge = records.sparkSession, uuid.uuid4().hex
     month = F.regexp_extract("startDate", r"^\d{4}-\d{2}", 0)
-    keyed = records.select(*RECORD_IDENTITY, key.alias("record_key"), month.alias("month"))
-    add_missing(keyed, f"{store}/records", "record_key", "month")
-    carried = (*MERGED_COLUMNS, "record_key", "month")
-    kept = kept_rows(metric_candidates(keyed, specs, carried))
-    return add_missing(union_projection(kept, specs, carried), f"{store}/metrics", "record_key", "month")
+    marked = records.select(*RECORD_IDENTITY, month.alias("month"), F.lit(merge).alias("landed_by"))
+    landed = add_missing(marked, f"{store}/records", RECORD_IDENTITY, "month")
+
+    log = f"{store}/merges"
+    done = spark.read.schema(MERGES).parquet(log).collect() if folder_exists(spark, log) else []
+    landed_by = F.coalesce("landed_by", F.lit(""))
+    waiting = landed.where(~landed_by.isin([r["landed_by"] for r in done]))
+    fresh = [(r[0], merge) for r in waiting.select(landed_by).distinct().collect()]
+    fresh = fresh if fresh or done else [(merge, merge)]  # without any records the metric rows are an empty table
+    if fresh:
+        kept = kept_rows(metric_candidates(waiting, specs, MERGED_COLUMNS))
+        union_projection(kept, specs, MERGED_COLUMNS).write.parquet(f"{store}/metrics/{merge}")
+        spark.createDataFrame(fresh, MERGES).coalesce(1).write.mode("append").parquet(log)
+    folders = sorted({folder for _, folder in [*done, *fresh]})
+    return spark.read.parquet(*(f"{store}/metrics/{folder}" for folder in folders))
 
 
 def upsert_metric_tables(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

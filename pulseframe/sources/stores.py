@@ -19,21 +19,27 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
-def add_missing(rows: DataFrame, path: str, key: str, period: str) -> DataFrame:
+def add_missing(rows: DataFrame, path: str, key: str | Sequence[str], period: str) -> DataFrame:
     """Adds the rows whose ``key`` the Parquet folder ``path`` lacks, one for each key; returns all rows stored.
 
     ``period`` is a column that follows from the key and takes few values, such as a month. Only stored
-    rows of the periods that arrive are compared, and rows are written in its order, so that Parquet's
+    rows of the periods that arrive are compared, and each file is written in its order, so that Parquet's
     statistics let the reader skip the others. Stored files are never rewritten. An addition that fails
     half-way is completed by running it again.
+
+    Keys of any length are compared by 128 bits of their SHA-256, by which arriving rows are shuffled once. Of
+    stored rows only these bits are shuffled.
     """
     spark = rows.sparkSession
-    arriving = rows.dropDuplicates([key])
+    keys = [key] if isinstance(key, str) else list(key)
+    text = F.to_json(F.struct(*keys))
+    digest = F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("key_digest")
+    arriving = rows.select("*", digest).repartition("key_digest").dropDuplicates(["key_digest"])
     if folder_exists(spark, path):
         periods = [r[0] for r in rows.select(period).distinct().collect()]
         stored = spark.read.schema(rows.schema).parquet(path).where(F.col(period).isin(periods))
-        arriving = arriving.join(stored.select(key), key, "left_anti").select(rows.columns)
-    arriving.repartitionByRange(period, key).sortWithinPartitions(period).write.mode("append").parquet(path)
+        arriving = arriving.join(stored.select(digest), "key_digest", "left_anti")
+    arriving.select(rows.columns).sortWithinPartitions(period, *keys).write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

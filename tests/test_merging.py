@@ -37,6 +37,29 @@ def test_merging_again_changes_nothing(spark, sf001, tmp_path):
         assert build_metric_table(distinct, spec).count() == kept[spec.table_name]
 
 
+def test_failed_merge_is_completed_by_the_next(spark, sf001, tmp_path, monkeypatch):
+    inp, store = load_inputs(spark, sf001), str(tmp_path / "store")
+    whole = merging.merge_records(inp.raw, inp.specs, str(tmp_path / "other")).count()
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merging, "union_projection", fail)
+        with pytest.raises(OSError):
+            merging.merge_records(inp.raw, inp.specs, store)
+    assert merging.merge_records(inp.raw.limit(1), inp.specs, store).count() == whole > 0
+    assert merging.merge_records(inp.raw, inp.specs, store).count() == whole
+
+
+def test_merged_rows_are_stored_without_keys(spark, sf001, tmp_path):
+    inp, store = load_inputs(spark, sf001), str(tmp_path / "store")
+    metrics = merging.merge_records(inp.raw, inp.specs, store)
+    records = spark.read.parquet(f"{store}/records")
+    assert set(records.columns) == {*RECORD_IDENTITY, "month", "landed_by"}
+    assert "record_key" not in metrics.columns
+
+
 def test_only_missing_rows_are_added(spark, tmp_path):
     path, schema = str(tmp_path / "rows"), "key string, month string, n int"
     add_missing(spark.createDataFrame([("a", "1", 1), ("a", "1", 1), ("b", "2", 1)], schema), path, "key", "month")
