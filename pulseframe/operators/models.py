@@ -47,8 +47,10 @@ def kmeans_clusters(
     """Clusters people by standardised habits; iterates until the centres stop moving.
 
     If people have no more than ``k`` different habits, each of these is a cluster. Returns the
-    keys, the cluster number and the habit features.
+    keys, the cluster number and the habit features. Habits are computed once and kept for all passes
+    over them: they have a row for each person only, but come from all samples.
     """
+    habits = habits.localCheckpoint()
     different = habits.select(*HABIT_FEATURES).distinct().limit(k + 1).collect()
     if len(different) <= k:
         number = F.lit(0)

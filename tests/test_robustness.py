@@ -49,6 +49,20 @@ def test_clusters_of_few_people(spark, people):
     assert kmeans_clusters(habits, keys=["subject_id"]).count() == people
 
 
+def test_clustering_computes_habits_once(spark):
+    people, computed = 20, spark.sparkContext.accumulator(0)
+
+    def count(value):
+        computed.add(1)
+        return value
+
+    columns = [(F.col("id") * (i + 3) % 7).cast("double").alias(c) for i, c in enumerate(HABIT_FEATURES)]
+    habits = spark.range(people).select(F.col("id").alias("subject_id"), *columns)
+    habits = habits.withColumn(HABIT_FEATURES[0], F.udf(count, "double")(HABIT_FEATURES[0]))
+    assert len(kmeans_clusters(habits, keys=["subject_id"]).collect()) == people
+    assert computed.value == people
+
+
 def test_invalid_character_references_reject_one_tag(spark):
     # Made-up export: a surrogate pair is one character, the second reference names no character.
     text = '<HealthData><Record value="&#55357;&#56832;"/><Record value="&#99999999;"/><Record value="1"/></HealthData>'
