@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseframe.llm.shared import small_batches
+
 BITS = 27
 RANGE_BITS = 22
 CELL_BITS = 18
@@ -52,7 +54,8 @@ class SharedKeys(FrequentKeys):
     def __init__(self, ranges: DataFrame):
         """``ranges`` has the rows of ``pack_ranges``, as a table of ``RANGES``."""
         packed = ranges.repartition("range").sortWithinPartitions("range")
-        cells = packed.mapInArrow(_seen_twice, "cell long, bits long").toArrow()
+        with small_batches(ranges.sparkSession):
+            cells = packed.mapInArrow(_seen_twice, "cell long, bits long").toArrow()
         self.cells = cells.column("cell").to_numpy()
         self.bits = cells.column("bits").to_numpy().view(np.uint64)
 

@@ -16,11 +16,12 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pulseframe.llm import bpe, exact_dedup, jaccard, mixing, nearest, quality, spans, token_counts, tool_calls, warc
-from pulseframe.llm.shared import Intermediates
+from pulseframe.llm.shared import BATCH_BYTES, BATCH_SETTING, Intermediates
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, label int"
@@ -298,3 +299,16 @@ def test_plain_messages_keep_their_turn_and_text(spark):
         (0, "message", '{"message":{"content":"say \\"é\\"","role":"user"}}'),
         (None, "message", '{"message":{"content":null,"role":null}}'),
     }
+
+
+def test_intermediate_tables_hand_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    before = spark.conf.get(BATCH_SETTING)
+    found = [r["size"] for r in Intermediates(spark, "test").table(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
+    assert sum(found) >= 2000 * 10_000
+    assert max(found) < 2 * BATCH_BYTES
+    assert spark.conf.get(BATCH_SETTING) == before
