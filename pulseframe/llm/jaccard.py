@@ -16,9 +16,9 @@ listing the parts and comparing whole sets.
 
 A list may be very long, so its members are not paired with each other. All are compared with one of
 them: of subsets the smallest set, of parts the set that shares most lists with others, which in a
-group of edited copies is close to the original. Members similar to it are thereby linked. Another
-member is only compared with those whose distance to that set is close to its own, since Jaccard
-distances obey the triangle inequality, and whose sketch does not differ in more bits than similar
+group of edited copies is close to the original. Members similar to it are thereby linked. Members that
+no chain of these links connects are only compared if their distances to that set are close, since Jaccard
+distances obey the triangle inequality, and if their sketches do not differ in more bits than similar
 sets differ in shingles. That loses no link between groups and compares few pairs.
 
 A passage that many texts quote gives them some parts in common, but similar sets have more: each
@@ -53,7 +53,7 @@ PART = 63  # the low six bits of a key: the size of the subset it stands for, or
 LEVEL_RATIO = 1.3
 SLICE_PAIRS = 1000
 PACKED_KEYS = 1 << 18
-SKETCH = [f"sketch_{i}" for i in range(4)]
+SKETCH = [f"sketch_{i}" for i in range(16)]
 
 
 class Plan:
@@ -137,11 +137,11 @@ def part_keys(elements: np.ndarray, plan: Plan) -> list[tuple[np.ndarray, int]]:
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
-    """256 bits, each telling whether an odd number of elements fell on it, as four numbers.
+    """1024 bits, each telling whether an odd number of elements fell on it, as 16 numbers.
 
     An element in only one of two sets changes one bit, so sets differ in at least as many elements as bits.
     """
-    counts = np.bincount((mix(elements) >> np.uint64(56)).astype(np.int64), minlength=64 * len(SKETCH))
+    counts = np.bincount((mix(elements) >> np.uint64(54)).astype(np.int64), minlength=64 * len(SKETCH))
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -298,21 +298,30 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     known = known.select("u", "v", similar("overlap", "n", "u_n", limit).alias("linked"), distance.alias("distance"))
     known = tables.table(known, "known")
 
+    links = links.union(known.where("linked").select("u", "v"))
+    connected = connected_components(links, Intermediates(documents.sparkSession, "jaccard-links"))
+    connected = tables.table(connected, "connected")
+
     reach = float(1 - limit) + 1e-9
+    placed = known.join(connected.toDF("v", "side"), "v", "left").join(connected.toDF("u", "home"), "u", "left")
+    placed = placed.withColumn("side", F.coalesce("side", "v")).withColumn("home", F.coalesce("home", "u"))
+    placed = placed.select("u", "v", "side", (F.col("side") != F.col("home")).alias("apart"), "distance")
+    placed = by_part.join(placed, ["u", "v"]).withColumn("band", F.floor(F.col("distance") / reach)).drop("u", "u_n")
+    placed = tables.table(placed, "placed")
+    open_lists = placed.groupBy("key").agg(F.min("side").alias("low"), F.max("side").alias("high")).where("low < high")
     sketches = sets.select(F.col("doc_id").alias("v"), *SKETCH).dropDuplicates(["v"])
-    placed = by_part.join(known, ["u", "v"]).withColumn("band", F.floor(F.col("distance") / reach))
-    placed = tables.table(placed.select("key", "v", "n", "least", "linked", "distance", "band"), "placed")
-    open_lists = placed.where("NOT linked").select("key").distinct()
-    placed = placed.join(open_lists, "key", "left_semi").join(sketches, "v")
-    apart = placed.where("NOT linked").select(
+    sketches = sketches.join(placed.select("v").distinct(), "v", "left_semi")
+    placed = placed.join(open_lists.select("key"), "key", "left_semi").join(sketches, "v")
+    apart = placed.where("apart").select(
         "key",
-        *(F.col(c).alias(f"x_{c}") for c in ("v", "n", "least", "distance", *SKETCH)),
+        *(F.col(c).alias(f"x_{c}") for c in ("v", "n", "least", "side", "distance", *SKETCH)),
         F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band"),
     )
     bits = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"x_{c}"))) for c in SKETCH), F.lit(0))
     close = apart.join(placed, ["key", "band"]).where(
         (F.abs(F.col("distance") - F.col("x_distance")) <= reach)
-        & (F.col("linked") & (F.col("v") != F.col("x_v")) | (F.col("v") > F.col("x_v")))
+        & (F.col("side") != F.col("x_side"))
+        & (~F.col("apart") | (F.col("v") > F.col("x_v")))
         & (F.least("n", "x_n") >= float(limit) * F.greatest("n", "x_n") - 1e-6)
         & (bits * (limit.denominator + limit.numerator) <= (F.col("n") + F.col("x_n")) * (limit.denominator - limit.numerator))
     )
@@ -323,9 +332,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: str = "0.8")
     tables.drop("placed")
     late = compare(more, texts, size, tables).join(more, ["u", "v"]).where(similar("overlap", "n", "u_n", limit))
 
-    links = links.union(known.where("linked").select("u", "v")).union(late.select("u", "v"))
+    links = connected.toDF("u", "v").union(late.select("u", "v"))
     components = tables.table(connected_components(links, tables), "components")
-    for name in ("lists", "pairs", "texts", "known", "more"):
+    for name in ("lists", "pairs", "texts", "known", "connected", "more"):
         tables.drop(name)
     groups = same.join(components, F.col("holder") == F.col("node"), "left")
     groups = groups.select("set_a", "set_b", F.coalesce("component", "holder").alias("component_id"))

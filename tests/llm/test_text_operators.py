@@ -106,6 +106,25 @@ def test_near_duplicates_among_quotes(spark):
     assert jaccard.list_keys(alone, 5, plan, shared).count() == 0
 
 
+def test_near_duplicates_compare_no_connected_copies(spark, monkeypatch):
+    """Made-up texts: copies of an original and of a rewritten version, each with two words replaced."""
+    draw, copies, compared = random.Random(5), 30, []
+
+    def replaced(words, n):
+        places = set(draw.sample(range(len(words)), n))
+        return [f"v{draw.randrange(10**6)}" if i in places else w for i, w in enumerate(words)]
+
+    original = [f"w{i}" for i in range(300)]
+    version = replaced(original, 13)
+    made = [replaced(words, 2) for words in (original, version) for _ in range(copies)]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(made)], "doc_id long, text string")
+    compare = jaccard.compare
+    monkeypatch.setattr(jaccard, "compare", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(rows).collect()}
+    assert found == {i: i // copies * copies for i in range(2 * copies)}
+    assert compared[1] < copies
+
+
 def test_exact_duplicates(documents, nothing):
     normal = [re.sub("[\x20\x09-\x0D]+", " ", t or "") for t in texts()]
     for bucket_rows in (2, 100_000):
