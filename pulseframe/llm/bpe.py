@@ -40,7 +40,7 @@ NEVER = np.iinfo(np.int32).max
 ID_BITS = 20
 UNMERGED = NEVER << ID_BITS
 KEPT_WORDS = 100_000
-ENCODED_TOGETHER = 256
+ENCODED_TOGETHER = 128
 LONG_WORD = 500
 
 # The split pattern of the vocabulary file, written out for characters below U+0180.
@@ -63,11 +63,11 @@ class WordEncoder:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            self.definition = json.load(file)
+            definition = json.load(file)
         self.path = path
-        model = self.definition["model"]
+        model = definition["model"]
         self.ids: dict[str, int] = model["vocab"]
-        self.special = {t["content"]: t["id"] for t in self.definition["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
         self.texts = {str(i): t for t, i in (self.ids | self.special).items()}
         self.names = {int(i): i for i in self.texts}
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
@@ -78,8 +78,8 @@ class WordEncoder:
             self.merges[self.ids[left], self.ids[right]] = rank << ID_BITS | self.ids[left + right]
         self._prepare_pairs()
         self._prepare_proposals()
-        self.known: dict[str, tuple[int, str]] = {}
-        self.earlier: dict[str, tuple[int, str]] = {}
+        self.known: dict[str, str] = {}  # the ids of each word, joined by spaces
+        self.earlier: dict[str, str] = {}
 
     def _prepare_proposals(self) -> None:
         """Entries that may stand inside and at the end of a word, and how long those with a given start are."""
@@ -114,7 +114,7 @@ class WordEncoder:
         depth = max(len(s) for side in sides for s in side)
         self.borders = []
         for side in sides:
-            symbol, until = np.full((size, depth), -1, dtype=np.int64), np.full((size, depth), -1, dtype=np.int64)
+            symbol, until = np.full((size, depth), -1, dtype=np.int32), np.full((size, depth), -1, dtype=np.int32)
             for token, steps in enumerate(side):
                 for i, step in enumerate(steps):
                     symbol[token, i], until[token, i] = step
@@ -129,7 +129,7 @@ class WordEncoder:
 
     def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of symbols, the merge that joins them: its rank, and the new symbol in the low bits."""
-        keys = left * self.size + right
+        keys = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_merges[at], UNMERGED)
 
@@ -240,7 +240,7 @@ class WordEncoder:
             proposals[i] = tokens
         number = self.names.__getitem__
         for name, tokens in zip(names, proposals):
-            self.known[name] = (len(tokens), " ".join(map(number, tokens)))
+            self.known[name] = " ".join(map(number, tokens))
 
     @functools.cached_property
     def library(self):
@@ -277,7 +277,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[tuple[int, str]]:
         """Per text: number of tokens, and their ids joined by spaces."""
         collecting = gc.isenabled()
-        gc.disable()  # the many small tuples form no cycles, and walking them takes a tenth of the time
+        gc.disable()  # the many small lists form no cycles, and walking them takes a tenth of the time
         try:
             return self._encode(texts)
         finally:
@@ -296,12 +296,11 @@ class WordEncoder:
         marked = {w for w in new if w[0] == "\0" and w[1:] in self.special}
         if new:
             self.learn(new - marked)
-            self.known.update({w: (1, str(self.special[w[1:]])) for w in marked})
+            self.known.update({w: str(self.special[w[1:]]) for w in marked})
         out = []
         for words, values in zip(split, found):
-            values = [v or self.known[w] for w, v in zip(words, values)]
-            counts, ids = zip(*values) if values else ((), ())
-            out.append((sum(counts), " ".join(ids)))
+            ids = " ".join([v or self.known[w] for w, v in zip(words, values)])
+            out.append((ids.count(" ") + 1 if ids else 0, ids))
         return out
 
 

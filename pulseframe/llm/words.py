@@ -14,6 +14,7 @@ import pyarrow as pa
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 CHUNK_BYTES = 1 << 20
+HASHED_BYTES = 1 << 16  # hashed at once; each takes tens of bytes meanwhile
 ODD = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 GRAM_FACTORS = np.random.default_rng(21).integers(1, 2**63, 1024, dtype=np.uint64) | np.uint64(1)
@@ -25,8 +26,8 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-_POWERS = _powers(int(ODD), CHUNK_BYTES + 1)
-_INVERSES = _powers(pow(int(ODD), -1, 2**64), CHUNK_BYTES + 1)
+_POWERS = _powers(int(ODD), HASHED_BYTES + 1)
+_INVERSES = _powers(pow(int(ODD), -1, 2**64), HASHED_BYTES + 1)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -73,18 +74,18 @@ class Words:
         at = 0
         while at < len(out):
             base = self.starts[at]
-            upto = max(at + 1, int(np.searchsorted(self.ends, base + CHUNK_BYTES, side="right")))
+            upto = max(at + 1, int(np.searchsorted(self.ends, base + HASHED_BYTES, side="right")))
             out[at:upto] = self._hash_block(at, upto, base)
             at = upto
         return mix(out)
 
     def _hash_block(self, at: int, upto: int, base: int) -> np.ndarray:
         span = int(self.ends[upto - 1] - base)
-        powers = _POWERS if span <= CHUNK_BYTES else _powers(int(ODD), span + 1)
+        powers = _POWERS if span <= HASHED_BYTES else _powers(int(ODD), span + 1)
         sums = np.zeros(span + 1, dtype=np.uint64)
         np.cumsum(BYTE_VALUES[self.data[base : base + span]] * powers[:span], out=sums[1:])
         starts = self.starts[at:upto] - base
-        return (sums[self.ends[at:upto] - base] - sums[starts]) * _INVERSES[np.minimum(starts, CHUNK_BYTES)]
+        return (sums[self.ends[at:upto] - base] - sums[starts]) * _INVERSES[np.minimum(starts, HASHED_BYTES)]
 
     def of(self, text: int) -> np.ndarray:
         """The word hashes of one text."""
@@ -105,7 +106,7 @@ def grams(words: np.ndarray, size: int) -> np.ndarray:
 def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash for each run of words from ``starts`` up to ``ends``, independent of where it stands."""
     powers, inverses = _POWERS, _INVERSES
-    if len(words) > CHUNK_BYTES:
+    if len(words) > HASHED_BYTES:
         powers, inverses = _powers(int(ODD), len(words) + 1), _powers(pow(int(ODD), -1, 2**64), len(words) + 1)
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
     np.cumsum(mix(words) * powers[: len(words)], out=sums[1:])

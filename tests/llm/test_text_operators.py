@@ -12,6 +12,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from fractions import Fraction
 from itertools import combinations
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.llm import bpe, exact_dedup, jaccard, mixing, nearest, quality, spans, token_counts, tool_calls, warc
 from pulseframe.llm.shared import BATCH_BYTES, BATCH_SETTING, Intermediates
+from pulseframe.llm.words import CHUNK_BYTES, Words
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, label int"
@@ -331,3 +333,30 @@ def test_intermediate_tables_hand_texts_to_python_in_small_batches(spark):
     assert sum(found) >= 2000 * 10_000
     assert max(found) < 2 * BATCH_BYTES
     assert spark.conf.get(BATCH_SETTING) == before
+
+
+def most_held(work) -> int:
+    """Bytes held at the worst moment of some work, beyond those held before."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_hashing_words_takes_little_memory():
+    text = b"some words " * (CHUNK_BYTES // 11)
+    assert most_held(lambda: Words([text], lower=True)) < 12 * len(text)
+
+
+def test_kept_words_take_little_memory():
+    codec = bpe.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    letters = random.Random(3)
+    made_up = ["".join(letters.choices("etaoinshrd", k=9)) for _ in range(20_000)]
+
+    def learn() -> None:
+        for start in range(0, len(made_up), 500):
+            codec.encode([" ".join(made_up[start : start + 500])])
+
+    assert most_held(learn) < 180 * len(made_up)
