@@ -41,13 +41,16 @@ def merge_records(records: DataFrame, specs: Sequence[MetricSpec], store: str) -
     spark, merge = records.sparkSession, uuid.uuid4().hex
     month = F.regexp_extract("startDate", r"^\d{4}-\d{2}", 0)
     marked = records.select(*RECORD_IDENTITY, month.alias("month"), F.lit(merge).alias("landed_by"))
+    is_new = not folder_exists(spark, f"{store}/records")
     landed = add_missing(marked, f"{store}/records", RECORD_IDENTITY, "month")
 
     log = f"{store}/merges"
     done = spark.read.schema(MERGES).parquet(log).collect() if folder_exists(spark, log) else []
-    landed_by = F.coalesce("landed_by", F.lit(""))
-    waiting = landed.where(~landed_by.isin([r["landed_by"] for r in done]))
-    fresh = [(r[0], merge) for r in waiting.select(landed_by).distinct().collect()]
+    marks = [merge] if is_new else waiting_marks(landed, [r["landed_by"] for r in done])
+    # All records in a file have the same mark, so the reader skips the files of other merges by their statistics.
+    is_waiting = F.col("landed_by").isin(marks)
+    waiting = landed.where(is_waiting | F.col("landed_by").isNull() if "" in marks else is_waiting)
+    fresh = [(mark, merge) for mark in marks]
     fresh = fresh if fresh or done else [(merge, merge)]  # without any records the metric rows are an empty table
     if fresh:
         kept = kept_rows(metric_candidates(waiting, specs, MERGED_COLUMNS))
@@ -57,6 +60,13 @@ def merge_records(records: DataFrame, specs: Sequence[MetricSpec], store: str) -
     return spark.read.parquet(*(f"{store}/metrics/{folder}" for folder in folders))
 
 
+def waiting_marks(landed: DataFrame, done: Sequence[str]) -> list[str]:
+    """The marks of stored records that are not among ``done``; "" stands for records without a mark."""
+    landed_by = F.col("landed_by")
+    others = landed.where(landed_by.isNull() | ~landed_by.isin(done)).select(landed_by).distinct().collect()
+    return sorted({r[0] or "" for r in others} - set(done))
+
+
 def upsert_metric_tables(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merges the landed records, then those of the export files, into the metric rows of ``store``.
 

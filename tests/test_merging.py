@@ -8,9 +8,10 @@ from collections import defaultdict
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulseframe.operators.intervals import STEPS_TYPE, steps_counted_once
-from pulseframe.operators.metrics import build_metric_table
+from pulseframe.operators.metrics import build_metric_table, metric_candidates
 from pulseframe.operators.records import RECORD_IDENTITY
 from pulseframe.plans import merging
 from pulseframe.plans.common import load_inputs
@@ -52,6 +53,32 @@ def test_failed_merge_is_completed_by_the_next(spark, sf001, tmp_path, monkeypat
     assert merging.merge_records(inp.raw, inp.specs, store).count() == whole
 
 
+def test_records_without_a_mark_get_their_metric_rows_once(spark, sf001, tmp_path):
+    inp, store = load_inputs(spark, sf001), str(tmp_path / "store")
+    whole = merging.merge_records(inp.raw, inp.specs, str(tmp_path / "other"))
+    landed = spark.read.parquet(str(tmp_path / "other" / "records"))
+    landed.withColumn("landed_by", F.lit(None).cast("string")).write.parquet(f"{store}/records")
+    for _ in range(2):
+        assert_same_rows(spark_rows(merging.merge_records(inp.raw, inp.specs, store)), spark_rows(whole))
+
+
+def test_second_merge_reads_only_new_records_for_metric_rows(spark, sf001, tmp_path, monkeypatch):
+    inp, store, given = load_inputs(spark, sf001), str(tmp_path / "store"), []
+
+    def noted(waiting, *rest):
+        given.append(waiting)
+        return metric_candidates(waiting, *rest)
+
+    monkeypatch.setattr(merging, "metric_candidates", noted)
+    merging.merge_records(inp.raw.where("subject_id % 2 = 0"), inp.specs, store)
+    merging.merge_records(inp.raw, inp.specs, store)
+    rest = given[1].select("subject_id")
+    count = len(rest.collect())
+    scan = rest._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < count == scan.metrics().apply("numOutputRows").value()
+    assert count < spark.read.parquet(f"{store}/records").count()
+
+
 def test_merged_rows_are_stored_without_keys(spark, sf001, tmp_path):
     inp, store = load_inputs(spark, sf001), str(tmp_path / "store")
     metrics = merging.merge_records(inp.raw, inp.specs, store)
