@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseframe.functions.time import DEFAULT_ZONE, local_timestamp, seconds_between, utc_instant
+from pulseframe.functions.values import text_digest
 
 # Columns that identify one health record; export_id and landed_at only say where it landed.
 RECORD_IDENTITY = (
@@ -94,18 +95,17 @@ def dedupe_records(raw: DataFrame) -> DataFrame:
 def duplicate_record_report(raw: DataFrame) -> DataFrame:
     """Per person: rows, distinct records, extra copies, exact repeats and exports.
 
-    Rows are first collapsed to distinct full rows (all twelve columns), then to distinct
-    records, each step a partial aggregation; exports are counted from the distinct
-    (person, export) pairs and joined on.
+    Most rows are distinct, so grouping them by their texts would hold nearly all texts in memory. Rows
+    are shuffled and sorted with a short digest of their identity instead, which brings copies together. Among these,
+    the first one stands for the record, and one whose rank is its place is the first of its exact repeats.
     """
-    full_rows = raw.groupBy(*RECORD_IDENTITY, "export_id", "landed_at").agg(F.count(F.lit(1)).alias("n"))
-    records = full_rows.groupBy(*RECORD_IDENTITY).agg(
-        F.sum("n").alias("copies"), F.count(F.lit(1)).alias("row_variants")
-    )
-    per_subject = records.groupBy("subject_id").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_records"),
-        F.sum("row_variants").alias("distinct_rows"),
+    rows = raw.select("subject_id", text_digest(*RECORD_IDENTITY).alias("record"), "export_id", "landed_at")
+    copies = Window.partitionBy("record").orderBy("export_id", "landed_at")
+    rows = rows.select("subject_id", F.row_number().over(copies).alias("place"), F.rank().over(copies).alias("rank"))
+    per_subject = rows.groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("place") == 1).alias("distinct_records"),
+        F.count_if(F.col("place") == F.col("rank")).alias("distinct_rows"),
     )
     exports = raw.select("subject_id", "export_id").distinct().groupBy("subject_id").agg(
         F.count(F.lit(1)).alias("exports")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseframe.functions.values import text_digest
+
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder or file is there, in any store that Spark can read."""
@@ -32,8 +34,7 @@ def add_missing(rows: DataFrame, path: str, key: str | Sequence[str], period: st
     """
     spark = rows.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
-    text = F.to_json(F.struct(*keys))
-    digest = F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("key_digest")
+    digest = text_digest(*keys).alias("key_digest")
     arriving = rows.select("*", digest).repartition("key_digest").dropDuplicates(["key_digest"])
     if folder_exists(spark, path):
         periods = [r[0] for r in rows.select(period).distinct().collect()]
